@@ -17,6 +17,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchtrip.functions.money import cents, mean_price_rounded
 from matchtrip.functions.teams import has_both_teams
 from matchtrip.operators.band import band_join
 from matchtrip.operators.fares import average_fares, collapse_observations
@@ -73,6 +74,18 @@ def _flight_side(flights: DataFrame) -> DataFrame:
     )
 
 
+def _match_side(priced: DataFrame) -> DataFrame:
+    """Only what the band join needs; match details are joined back after the
+    legs have been averaged and collapsed, so wide columns never travel
+    through those shuffles."""
+    return priced.select("match_id", "time", "city")
+
+
+def _with_match_details(legs: DataFrame, priced: DataFrame) -> DataFrame:
+    details = priced.select("match_id", "city", "teams", "lowest_ticket_price")
+    return legs.join(details, "match_id")
+
+
 def inbound_legs(priced: DataFrame, flights: DataFrame) -> DataFrame:
     """Flights into the match city arriving within the band before kick-off.
 
@@ -81,16 +94,19 @@ def inbound_legs(priced: DataFrame, flights: DataFrame) -> DataFrame:
     then repeated observations collapse to one leg with the largest id.
     """
     pairs = band_join(
-        priced, _flight_side(flights),
+        _match_side(priced), _flight_side(flights),
         F.col("city"), F.lower("destination_city"),
         F.col("time") - F.lit(BAND_FAR), F.col("time") - F.lit(BAND_NEAR),
         F.col("arrival_datetime"),
     )
     legs = average_fares(pairs, FARE_KEY).select(
-        "match_id", "city", "teams", "lowest_ticket_price",
-        F.col("origin_city").alias("origin"), "airline", "arrival_datetime", "price", "id",
+        "match_id", F.col("origin_city").alias("origin"), "airline", "arrival_datetime", "price", "id",
+    )
+    collapsed = collapse_observations(legs, "id", "arrival_flight_id")
+    return _with_match_details(collapsed, priced).select(
+        "match_id", "city", "teams", "lowest_ticket_price", "origin", "airline",
+        "arrival_datetime", "price", "arrival_flight_id",
     )
-    return collapse_observations(legs, "id", "arrival_flight_id")
 
 
 def outbound_legs(priced: DataFrame, flights: DataFrame) -> DataFrame:
@@ -100,7 +116,7 @@ def outbound_legs(priced: DataFrame, flights: DataFrame) -> DataFrame:
     time + 3 days``; the arrival (not the departure) is tested.
     """
     pairs = band_join(
-        priced.select("match_id", "time", "city"), _flight_side(flights),
+        _match_side(priced), _flight_side(flights),
         F.col("city"), F.lower("origin_city"),
         F.col("time") + F.lit(BAND_NEAR), F.col("time") + F.lit(BAND_FAR),
         F.col("arrival_datetime"),
@@ -190,18 +206,33 @@ ONE_WAY_COLUMNS = [
 def one_way_fares(priced: DataFrame, flights: DataFrame) -> DataFrame:
     """Every flight into each priced match's city, whatever its time.
 
-    This is an equi-join on the city alone: every flight into a city pairs
-    with every priced match there, which is the intended output.
+    Every flight into a city pairs with every priced match there, so the
+    legs of one city are its flights repeated once per match.  The fare mean
+    of a key is therefore a mean over flights weighted by their city's
+    number of priced matches, and the collapse of repeated observations
+    (which groups by the match, i.e. by its city, and the leg columns) can
+    run on the flights before they are paired.  Both aggregations thus see
+    each flight once; only the final join repeats flights per match.  The
+    result equals pairing first and aggregating after.
     """
     f = _flight_side(flights).withColumn("_dest", F.lower("destination_city"))
-    pairs = priced.join(f, priced["city"] == f["_dest"]).drop("_dest")
-    legs = average_fares(pairs, FARE_KEY).select(
-        "match_id", "city", "teams", "lowest_ticket_price",
-        F.col("origin_city").alias("origin"), "airline", "arrival_datetime", "price", "id",
+    per_city = priced.groupBy(F.col("city").alias("_dest")).agg(F.count(F.lit(1)).alias("_w"))
+    weighted = f.join(per_city, "_dest")
+    known = F.col("price").isNotNull()
+    key_means = weighted.groupBy(*FARE_KEY).agg(
+        F.sum(F.when(known, cents("price") * F.col("_w"))).alias("_c"),
+        F.sum(F.when(known, F.col("_w"))).alias("_n"),
     )
-    collapsed = collapse_observations(legs, "id", "arrival_flight_id")
-    return collapsed.select(
-        "match_id", "city", "teams", "lowest_ticket_price", "origin", "airline",
+    averaged = weighted.drop("price").join(key_means, FARE_KEY, "left").withColumn(
+        "price", mean_price_rounded(F.col("_c"), F.col("_n"))
+    )
+    collapsed = averaged.groupBy("_dest", "origin_city", "airline", "arrival_datetime", "price").agg(
+        F.max("id").alias("arrival_flight_id")
+    )
+    legs = priced.join(collapsed, priced["city"] == collapsed["_dest"])
+    return legs.select(
+        "match_id", "city", "teams", "lowest_ticket_price",
+        F.col("origin_city").alias("origin"), "airline",
         F.col("arrival_datetime").alias("arrival_time"),
         F.to_date("arrival_datetime").alias("arrival_date"),
         "arrival_flight_id",

@@ -1,0 +1,20 @@
+"""Reference SQL of queries whose result plain SQL can state.
+
+Each ``<name>.sql`` file in this folder is DuckDB SQL over the raw tables,
+registered as views under their own names (``fares``, ``match_snapshots``,
+...).  The tests run it next to the Spark job of the same name and compare
+the results.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_queries() -> dict[str, str]:
+    """All reference SQL texts, keyed by query name."""
+    out = {}
+    for entry in resources.files(__name__).iterdir():
+        if entry.name.endswith(".sql"):
+            out[entry.name[:-4]] = entry.read_text()
+    return dict(sorted(out.items()))
