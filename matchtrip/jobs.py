@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchtrip.plans import itinerary, prepare, quality, reports
+from matchtrip.plans import extract, grids, itinerary, models, prepare, quality, reports, sketches
 from matchtrip.plans.data import TripData
 from matchtrip.session import fresh_path, output_path
 from matchtrip.sources import writers
@@ -305,3 +305,91 @@ def cleaning_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.cleaning_stage_counts(
         raw.match_snapshots, raw.fares, raw.airports, raw.fx_quotes, raw.hotel_offers, raw.rental_listings
     )
+
+
+# ------------------------------------------------------------ grids, sketches, models
+
+
+def stay_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grids.stay_grid(RawTables(spark, data_dir).search_cities)
+
+
+def route_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grids.route_grid(RawTables(spark, data_dir).routes)
+
+
+def approx_fare_quantiles_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_fare_quantiles_by_route(RawTables(spark, data_dir).fares)
+
+
+def approx_distinct_listings_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawTables(spark, data_dir)
+    return sketches.approx_distinct_listings_by_city(raw.rental_listings, raw.hotel_offers)
+
+
+def fare_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.fare_price_model(RawTables(spark, data_dir).fares)
+
+
+def fare_trend_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.fare_trend_classifier(RawTables(spark, data_dir).fares)
+
+
+def export_flight_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the fare rows as per-search CSV files and return what was written."""
+    path = output_path(spark, "exports", "flight_searches")
+    writers.export_flight_searches(RawTables(spark, data_dir).fares, path)
+    return spark.read.option("header", True).csv(path)
+
+
+# ------------------------------------------------------------ saved pages
+
+
+def extract_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event cards of the saved listing pages; unparseable pages are written
+    to a rejects table."""
+    parsed = extract.parse_match_listings(RawTables(spark, data_dir).match_pages)
+    writers.write_parquet(extract.rejects(parsed), output_path(spark, "rejects", "match_pages"))
+    return parsed.filter("error IS NULL").drop("error")
+
+
+def extract_ticket_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.extract_ticket_offers(RawTables(spark, data_dir).match_pages)
+
+
+def match_pages_to_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot rows from saved match pages, written as nested JSON with one
+    folder per snapshot day (a rerun replaces only the days it writes)."""
+    snaps = extract.match_pages_to_snapshots(RawTables(spark, data_dir).match_pages)
+    path = output_path(spark, "raw", "match_snapshots")
+    writers.write_match_snapshots(snaps, path)
+    return spark.read.schema(snaps.schema).json(path).select(*extract.SNAPSHOT_COLUMNS)
+
+
+def extract_rental_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.extract_rental_cards(RawTables(spark, data_dir).rental_pages)
+
+
+def flatten_hotel_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Properties of the saved hotel responses, published as the raw hotel
+    table; bodies that are not JSON are listed in a rejects table."""
+    responses = RawTables(spark, data_dir).hotel_responses
+    writers.write_parquet(extract.hotel_response_rejects(responses), output_path(spark, "rejects", "hotel_responses"))
+    return _publish(spark, extract.flatten_hotel_responses(responses), "hotel_offers_raw")
+
+
+def segment_flight_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.segment_flight_results(RawTables(spark, data_dir).flight_pages)
+
+
+def parse_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    pages = RawTables(spark, data_dir).flight_pages
+    return extract.parse_flight_records(extract.segment_flight_results(pages), pages)
+
+
+def flight_pages_to_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.flight_pages_to_fares(RawTables(spark, data_dir).flight_pages)
+
+
+def extract_price_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.extract_price_trends(RawTables(spark, data_dir).flight_pages)
