@@ -59,3 +59,31 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+_SHIPPED_KEY = "matchtrip.python.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of every executor.
+
+    Operators that run Python on the executors (``mapInPandas`` page parsers)
+    pickle functions of this package by reference, so the workers must be
+    able to import it.  The package is zipped once per session and handed to
+    ``SparkContext.addPyFile``, which distributes it to every executor.
+    """
+    if spark.conf.get(_SHIPPED_KEY, "false") == "true":
+        return
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    zip_dir = tempfile.mkdtemp(prefix="matchtrip-py-")
+    zip_path = os.path.join(zip_dir, "matchtrip.zip")
+    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(zip_path)
+    spark.conf.set(_SHIPPED_KEY, "true")
