@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+# Folder chosen by this library when the session names none (local runs).
+_OWN_WORK_KEY = "matchtrip.work.dir"
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -20,13 +22,12 @@ def work_dir(spark: SparkSession) -> str:
     when the session leaves it unset (a local run) do we create a folder of
     our own and register it, so later calls in the same session reuse it.
     """
-    path = spark.conf.get(CHECKPOINT_KEY, None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get(CHECKPOINT_KEY, None) or spark.conf.get(_OWN_WORK_KEY, None)
     if not path:
         path = tempfile.mkdtemp(prefix="matchtrip-")
-        spark.conf.set(CHECKPOINT_KEY, path)
-    spark.sparkContext.setCheckpointDir(path)
+        spark.conf.set(_OWN_WORK_KEY, path)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
