@@ -264,6 +264,76 @@ DUPLICATE_RENTAL_KEYS_SQL = _with(RENTAL_COMPLETE) + """
 SELECT id, count(*) AS count FROM rental_complete GROUP BY id HAVING count(*) > 1"""
 
 
+# ---------------------------------------------------------------- legs and trips
+
+
+def _leg_avg(pairs: str) -> str:
+    """Mean price over legs sharing (arrival_datetime, airline, origin_city),
+    rounded half up to cents; null for a null key or no priced leg."""
+    return f"""
+SELECT *, CASE WHEN arrival_datetime IS NOT NULL AND airline IS NOT NULL AND origin_city IS NOT NULL
+                AND count(price) OVER w > 0
+           THEN ((2 * sum(CAST(round(price * 100) AS BIGINT)) OVER w + count(price) OVER w)
+                 // (2 * count(price) OVER w))::DOUBLE / 100 END AS avg_price
+FROM {pairs} WINDOW w AS (PARTITION BY arrival_datetime, airline, origin_city)"""
+
+
+LEGS = f"""
+in_pairs AS (
+  SELECT p.match_id, p.city, p.teams, p.lowest_ticket_price, f.origin_city, f.airline, f.arrival_datetime, f.price, f.id
+  FROM priced p JOIN flights f ON lower(f.destination_city) = p.city
+   AND f.arrival_datetime > p.time - INTERVAL 3 DAY AND f.arrival_datetime < p.time - INTERVAL 5 HOUR),
+inbound AS (
+  SELECT match_id, city, teams, lowest_ticket_price, origin_city AS origin, airline, arrival_datetime,
+         avg_price AS price, max(id) AS arrival_flight_id
+  FROM ({_leg_avg('in_pairs')}) GROUP BY ALL),
+out_pairs AS (
+  SELECT p.match_id, f.origin_city, f.destination_city, f.airline, f.departure_datetime, f.arrival_datetime, f.price, f.id
+  FROM priced p JOIN flights f ON lower(f.origin_city) = p.city
+   AND f.arrival_datetime > p.time + INTERVAL 5 HOUR AND f.arrival_datetime < p.time + INTERVAL 3 DAY),
+outbound AS (
+  SELECT match_id, destination_city AS return_city, airline AS airline_out, departure_datetime, arrival_datetime,
+         avg_price AS price, max(id) AS departure_flight_id
+  FROM ({_leg_avg('out_pairs')}) GROUP BY ALL),
+trips AS (
+  SELECT i.match_id, i.city, i.teams, i.lowest_ticket_price, i.origin, i.airline,
+         i.arrival_datetime AS arrival_time, CAST(i.arrival_datetime AS DATE) AS arrival_date, i.arrival_flight_id,
+         o.airline_out, o.departure_datetime AS departure_time, CAST(o.departure_datetime AS DATE) AS departure_date,
+         o.departure_flight_id, i.price + o.price AS flight_price
+  FROM inbound i JOIN outbound o ON i.match_id = o.match_id AND i.origin = o.return_city),
+one_way_pairs AS (
+  SELECT p.match_id, p.city, p.teams, p.lowest_ticket_price, f.origin_city, f.airline, f.arrival_datetime, f.price, f.id
+  FROM priced p JOIN flights f ON lower(f.destination_city) = p.city),
+one_way AS (
+  SELECT match_id, city, teams, lowest_ticket_price, origin_city AS origin, airline,
+         arrival_datetime AS arrival_time, CAST(arrival_datetime AS DATE) AS arrival_date,
+         max(id) AS arrival_flight_id, avg_price AS flight_price
+  FROM ({_leg_avg('one_way_pairs')}) GROUP BY match_id, city, teams, lowest_ticket_price, origin_city, airline,
+           arrival_datetime, avg_price)"""
+
+INBOUND_LEGS_SQL = _with(SNAPSHOT_ROWS, FLIGHT_ROWS, LEGS) + "SELECT * FROM inbound"
+OUTBOUND_LEGS_SQL = _with(SNAPSHOT_ROWS, FLIGHT_ROWS, LEGS) + "SELECT * FROM outbound"
+ROUND_TRIPS_SQL = _with(SNAPSHOT_ROWS, FLIGHT_ROWS, LEGS) + "SELECT * FROM trips"
+CHEAPEST_CITIES_BY_FLIGHT_SQL = _with(SNAPSHOT_ROWS, FLIGHT_ROWS, LEGS) + f"""
+SELECT city, {_mean('flight_price')} AS avg_flight_price FROM trips
+GROUP BY city ORDER BY avg_flight_price ASC NULLS LAST, city LIMIT 10"""
+ONE_WAY_FARES_SQL = _with(SNAPSHOT_ROWS, FLIGHT_ROWS, LEGS) + "SELECT * FROM one_way"
+DAILY_FARE_BY_ORIGIN_SQL = _with(SNAPSHOT_ROWS, FLIGHT_ROWS, LEGS) + f"""
+SELECT city, arrival_date, origin, {_mean('flight_price')} AS daily_avg_price FROM one_way
+GROUP BY city, arrival_date, origin ORDER BY city, arrival_date, origin"""
+MEAN_FARE_BY_ORIGIN_SQL = _with(SNAPSHOT_ROWS, FLIGHT_ROWS, LEGS) + f"""
+SELECT city, origin, {_mean('flight_price')} AS origin_avg_price FROM one_way GROUP BY city, origin"""
+FARE_DEVIATION_SQL = _with(SNAPSHOT_ROWS, FLIGHT_ROWS, LEGS) + f"""
+SELECT d.city, d.arrival_date, d.origin, d.daily_avg_price, m.origin_avg_price,
+       CASE WHEN m.origin_avg_price <> 0 THEN (d.daily_avg_price - m.origin_avg_price) / m.origin_avg_price * 100 END
+         AS percent_difference
+FROM (SELECT city, arrival_date, origin, {_mean('flight_price')} AS daily_avg_price FROM one_way
+      GROUP BY city, arrival_date, origin) d
+JOIN (SELECT city, origin, {_mean('flight_price')} AS origin_avg_price FROM one_way GROUP BY city, origin) m
+  USING (city, origin)
+ORDER BY d.city, d.arrival_date, d.origin"""
+
+
 def reference_sql() -> dict[str, str]:
     """All reference queries, keyed by query name."""
     return {
