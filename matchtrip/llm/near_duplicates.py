@@ -124,7 +124,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 85)
     close = components(link_members(_buckets(nodes), _close, BLOCK))
     gathered = close.union(close.select("component", "component").distinct()).withColumnRenamed("component", "grp")
     texts = docs.select(F.col("doc_id").alias("id"), "text").where("text is not null")
-    links = link_members(texts.join(gathered, "id"), _similar(shingle_words, percent), BLOCK)
+    # The documents gathered have no bound, so they are not to be broadcast at any size.
+    links = link_members(texts.join(gathered.hint("merge"), "id"), _similar(shingle_words, percent), BLOCK)
 
     same_set = signed.where("n_shingles > 0 and doc_id is not null").join(nodes.drop("signature"), ["n_shingles", "digest"])
     same_set = same_set.where("doc_id <> id").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
