@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchtrip.plans import extract, grids, itinerary, models, prepare, quality, reports, sketches
+from matchtrip.plans import extract, flight_pages, grids, itinerary, models, prepare, quality, reports, sketches
 from matchtrip.plans.data import TripData
-from matchtrip.session import fresh_path, output_path
+from matchtrip.session import fresh_path, output_path, source_name
 from matchtrip.sources import writers
 from matchtrip.sources.tables import RawTables
 
@@ -196,15 +196,15 @@ def one_way_fares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_fare_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.daily_fare_by_origin(_data(spark, data_dir).one_way)
+    return reports.daily_fare_by_origin(_data(spark, data_dir).one_way_legs)
 
 
 def mean_fare_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.mean_fare_by_origin(_data(spark, data_dir).one_way)
+    return reports.mean_fare_by_origin(_data(spark, data_dir).one_way_legs)
 
 
 def fare_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.fare_deviation(_data(spark, data_dir).one_way)
+    return reports.fare_deviation(_data(spark, data_dir).one_way_legs)
 
 
 def route_daily_min_fare(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -337,7 +337,7 @@ def fare_trend_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_flight_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the fare rows as per-search CSV files and return what was written."""
-    path = output_path(spark, "exports", "flight_searches")
+    path = output_path(spark, "exports", source_name("flight_searches", data_dir))
     writers.export_flight_searches(RawTables(spark, data_dir).fares, path)
     return spark.read.option("header", True).csv(path)
 
@@ -349,7 +349,8 @@ def extract_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event cards of the saved listing pages; unparseable pages are written
     to a rejects table."""
     parsed = extract.parse_match_listings(RawTables(spark, data_dir).match_pages)
-    writers.write_parquet(extract.rejects(parsed), output_path(spark, "rejects", "match_pages"))
+    parsed = _publish(spark, parsed, source_name("match_listings", data_dir))
+    writers.write_parquet(extract.rejects(parsed), output_path(spark, "rejects", source_name("match_pages", data_dir)))
     return parsed.filter("error IS NULL").drop("error")
 
 
@@ -361,7 +362,7 @@ def match_pages_to_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot rows from saved match pages, written as nested JSON with one
     folder per snapshot day (a rerun replaces only the days it writes)."""
     snaps = extract.match_pages_to_snapshots(RawTables(spark, data_dir).match_pages)
-    path = output_path(spark, "raw", "match_snapshots")
+    path = output_path(spark, "raw", source_name("match_snapshots", data_dir))
     writers.write_match_snapshots(snaps, path)
     return spark.read.schema(snaps.schema).json(path).select(*extract.SNAPSHOT_COLUMNS)
 
@@ -379,17 +380,16 @@ def flatten_hotel_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_flight_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extract.segment_flight_results(RawTables(spark, data_dir).flight_pages)
+    return flight_pages.flight_results(RawTables(spark, data_dir).flight_pages)
 
 
 def parse_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    pages = RawTables(spark, data_dir).flight_pages
-    return extract.parse_flight_records(extract.segment_flight_results(pages), pages)
+    return flight_pages.parse_flight_records(RawTables(spark, data_dir).flight_pages)
 
 
 def flight_pages_to_fares(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extract.flight_pages_to_fares(RawTables(spark, data_dir).flight_pages)
+    return flight_pages.flight_pages_to_fares(RawTables(spark, data_dir).flight_pages)
 
 
 def extract_price_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extract.extract_price_trends(RawTables(spark, data_dir).flight_pages)
+    return flight_pages.extract_price_trends(RawTables(spark, data_dir).flight_pages)

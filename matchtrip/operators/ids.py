@@ -1,15 +1,9 @@
 """Surrogate ids derived from row content.
 
-``content_ids`` numbers the rows of a table densely (0 .. n-1) in the order
-of their content, so an id depends only on what the table holds: rerunning
-the job on the same input gives every row the same id, however the input is
-split.  Identical rows are interchangeable, so which copy gets which of
-their ids does not change the result.
-
-The numbering is a distributed sort plus a per-partition count: Spark
-range-partitions the rows by content, each task counts its rows, the counts
-(one per partition) are turned into offsets, and every row adds its
-position within the partition.  No step gathers rows in one task.
+An id is made of the leading bits of the row's hash and the row's place among the
+rows that share them.  It depends on nothing but what the table holds, so it is the
+same however the rows are partitioned, and rows are numbered in many small buckets.
+A query that doesn't use the id doesn't pay for it, since Spark drops the window.
 """
 
 from __future__ import annotations
@@ -18,30 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+BUCKET_BITS = 20
+
 
 def content_ids(df: DataFrame, name: str, cols: list[str] | None = None) -> DataFrame:
-    """Add a dense bigint id ``name`` ordered by the content of ``cols``.
+    """Add a unique bigint id ``name`` that follows from ``cols``, all columns by default.
 
-    ``cols`` defaults to every column.  Sorting is on a 64-bit content hash
-    first and the columns themselves after it, which gives a total order on
-    distinct rows.
+    Rows that are equal in ``cols`` are interchangeable: each gets an id of its own, but
+    which copy gets which is open.
     """
     cols = list(cols or df.columns)
-    order = [F.xxhash64(*cols)] + [F.col(c).asc_nulls_first() for c in cols]
-    ranked = (
-        df.orderBy(*order)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id())
-    )
-    # Offsets per partition: one row per partition, so this window is tiny.
-    counts = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
-    offsets = counts.select(
-        "_pid",
-        "_first",
-        (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset"),
-    )
-    return (
-        ranked.join(F.broadcast(offsets), "_pid")
-        .withColumn(name, F.col("_offset") + F.col("_pos") - F.col("_first"))
-        .drop("_pid", "_pos", "_first", "_offset")
-    )
+    content = F.xxhash64(*cols)
+    bucket = F.shiftrightunsigned(content, 64 - BUCKET_BITS)
+    order = Window.partitionBy(bucket).orderBy(content, *[F.col(c).asc_nulls_first() for c in cols])
+    return df.withColumn(name, F.shiftleft(bucket, 63 - BUCKET_BITS) + F.row_number().over(order))

@@ -73,6 +73,10 @@ class TripData:
     def one_way(self) -> DataFrame:
         return itinerary.one_way_fares(self.priced, self.flights)
 
+    @cached_property
+    def one_way_legs(self) -> DataFrame:
+        return itinerary.one_way_legs(self.priced, self.flights)
+
     @cached_property
     def rental_windows(self) -> DataFrame:
         return reports.trip_stay_windows(self.trips, reports.rental_summary(self.rentals), "rental")

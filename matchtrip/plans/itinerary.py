@@ -203,17 +203,13 @@ ONE_WAY_COLUMNS = [
 ]
 
 
-def one_way_fares(priced: DataFrame, flights: DataFrame) -> DataFrame:
-    """Every flight into each priced match's city, whatever its time.
-
-    Every flight into a city pairs with every priced match there, so the
-    legs of one city are its flights repeated once per match.  The fare mean
-    of a key is therefore a mean over flights weighted by their city's
-    number of priced matches, and the collapse of repeated observations
-    (which groups by the match, i.e. by its city, and the leg columns) can
-    run on the flights before they are paired.  Both aggregations thus see
-    each flight once; only the final join repeats flights per match.  The
-    result equals pairing first and aggregating after.
+def one_way_legs(priced: DataFrame, flights: DataFrame) -> DataFrame:
+    """Every flight into a city with priced matches, once, whatever its time.
+
+    Fares are averaged over flights weighted by their city's number of priced
+    matches, as if each flight stood beside every match, and repeated
+    observations are collapsed.  All matches of a city have the same legs, so a
+    mean per city over these rows is the mean over ``one_way_fares``.
     """
     f = _flight_side(flights).withColumn("_dest", F.lower("destination_city"))
     per_city = priced.groupBy(F.col("city").alias("_dest")).agg(F.count(F.lit(1)).alias("_w"))
@@ -229,12 +225,17 @@ def one_way_fares(priced: DataFrame, flights: DataFrame) -> DataFrame:
     collapsed = averaged.groupBy("_dest", "origin_city", "airline", "arrival_datetime", "price").agg(
         F.max("id").alias("arrival_flight_id")
     )
-    legs = priced.join(collapsed, priced["city"] == collapsed["_dest"])
-    return legs.select(
-        "match_id", "city", "teams", "lowest_ticket_price",
+    return collapsed.select(
+        F.col("_dest").alias("city"),
         F.col("origin_city").alias("origin"), "airline",
         F.col("arrival_datetime").alias("arrival_time"),
         F.to_date("arrival_datetime").alias("arrival_date"),
         "arrival_flight_id",
         F.col("price").alias("flight_price"),
     )
+
+
+def one_way_fares(priced: DataFrame, flights: DataFrame) -> DataFrame:
+    """Every flight into each priced match's city, whatever its time: the city's
+    legs, once for each of its matches."""
+    return priced.join(one_way_legs(priced, flights), "city").select(*ONE_WAY_COLUMNS)

@@ -2,8 +2,8 @@
 
 Both models train on fares departing before a cut-off day and predict the
 fares departing on or after it.  Features come from the raw fare columns
-(route, first airline, stops, schedule, days in advance) plus the route's
-median training price, computed with a distributed percentile sketch.
+(route, first airline, stops, schedule, days in advance) plus the mean
+training price of each category and the median one of the route.
 """
 
 from __future__ import annotations
@@ -44,33 +44,35 @@ def _split(features: DataFrame, cutoff: dt.date) -> tuple[DataFrame, DataFrame]:
     return features.filter(day < F.lit(cutoff)), features.filter(day >= F.lit(cutoff))
 
 
-def _with_route_median(train: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add the route's median training price (global median for unseen routes)."""
-    med = F.percentile_approx("price_eur", 0.5, 10000).cast("double")
-    per_route = train.filter(F.col("price_eur").isNotNull()).groupBy("origin", "destination").agg(med.alias("_rm"))
-    overall = train.filter(F.col("price_eur").isNotNull()).agg(med).first()[0]
-    return (
-        rows.join(per_route, ["origin", "destination"], "left")
-        .withColumn("route_median", F.coalesce(F.col("_rm"), F.lit(overall).cast("double")))
-        .drop("_rm")
-    )
-
+def _with_training_prices(train: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add the mean training price of each origin, destination and airline, and the
+    median of the route; values not seen in training get those of all rows.
 
-def _indexers() -> list:
-    return [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL]
+    Categories become numbers this way, however many there are.
+    """
+    known = train.filter(F.col("price_eur").isNotNull())
+    median = F.percentile_approx("price_eur", 0.5, 10000).cast("double")
+    overall = known.agg(median.alias("median"), F.avg("price_eur").alias("mean")).first()
+    stats = [(["origin", "destination"], median, "route_median", overall["median"])]
+    stats += [([c], F.avg("price_eur"), f"{c}_mean", overall["mean"]) for c in CATEGORICAL]
+    for keys, value, name, default in stats:
+        rows = rows.join(known.groupBy(*keys).agg(value.alias(name)), keys, "left")
+        rows = rows.withColumn(name, F.coalesce(name, F.lit(default).cast("double")))
+    return rows
 
 
-def _assembler() -> VectorAssembler:
-    return VectorAssembler(inputCols=NUMERIC + [f"{c}_i" for c in CATEGORICAL], outputCol="features", handleInvalid="keep")
+def _assembler(*more: str) -> VectorAssembler:
+    inputs = NUMERIC + [f"{c}_mean" for c in CATEGORICAL] + list(more)
+    return VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
 
 
 def fare_price_model(fares: DataFrame, cutoff: dt.date = CUTOFF, seed: int = 7) -> DataFrame:
     """Predicted EUR fare for every labelled fare departing on or after ``cutoff``."""
     feats = _features(fares).filter(F.col("price_eur").isNotNull())
     train, test = _split(feats, cutoff)
-    train_f, test_f = _with_route_median(train, train), _with_route_median(train, test)
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=60, maxDepth=6, maxBins=64, seed=seed)
-    model = Pipeline(stages=_indexers() + [_assembler(), gbt]).fit(train_f.withColumn("label", F.col("price_eur").cast("double")))
+    train_f, test_f = _with_training_prices(train, train), _with_training_prices(train, test)
+    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=60, maxDepth=6, seed=seed)
+    model = Pipeline(stages=[_assembler(), gbt]).fit(train_f.withColumn("label", F.col("price_eur").cast("double")))
     return model.transform(test_f).select("fare_id", F.col("prediction").alias("predicted_price"))
 
 
@@ -80,16 +82,12 @@ def fare_trend_classifier(fares: DataFrame, cutoff: dt.date = CUTOFF, seed: int
     feats = _features(fares).filter(F.col("price_trend").isNotNull())
     feats = feats.withColumn("price_i", F.coalesce(F.col("price_eur").cast("double"), F.lit(-1.0)))
     train, test = _split(feats, cutoff)
-    train_f, test_f = _with_route_median(train, train), _with_route_median(train, test)
+    train_f, test_f = _with_training_prices(train, train), _with_training_prices(train, test)
     ratio = F.when(F.col("price_eur").isNotNull() & (F.col("route_median") > 0), F.col("price_eur") / F.col("route_median")).otherwise(F.lit(-1.0))
     train_f, test_f = train_f.withColumn("price_ratio", ratio), test_f.withColumn("price_ratio", ratio)
     label = StringIndexer(inputCol="price_trend", outputCol="label")
-    assembler = VectorAssembler(
-        inputCols=NUMERIC + ["price_i", "price_ratio"] + [f"{c}_i" for c in CATEGORICAL],
-        outputCol="features", handleInvalid="keep",
-    )
-    rf = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=60, maxDepth=8, maxBins=64, seed=seed)
+    rf = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=60, maxDepth=8, seed=seed)
     label_model = label.fit(train_f)
     back = IndexToString(inputCol="prediction", outputCol="predicted_trend", labels=label_model.labels)
-    model = Pipeline(stages=[label_model] + _indexers() + [assembler, rf, back]).fit(train_f)
+    model = Pipeline(stages=[label_model, _assembler("price_i", "price_ratio"), rf, back]).fit(train_f)
     return model.transform(test_f).select("fare_id", "predicted_trend")

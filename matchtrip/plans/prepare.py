@@ -23,7 +23,6 @@ from matchtrip.functions.teams import repair_teams
 from matchtrip.functions.text import last_dollar_amount, norm, strip_line_feeds, ticket_info, ticket_price
 from matchtrip.operators.ids import content_ids
 from matchtrip.operators.stats import fill_missing, in_range, lower_medians
-from matchtrip.session import broadcast_if_small
 
 # ---------------------------------------------------------------- matches
 
@@ -123,7 +122,6 @@ def prepare_tickets(snapshots: DataFrame) -> DataFrame:
 AIRPORT_TYPES = ("large_airport", "medium_airport")
 
 # Lookups joined to every fare row are broadcast only below this many rows.
-LOOKUP_BROADCAST_ROWS = 1_000_000
 
 
 def airport_cities(airports: DataFrame) -> DataFrame:
@@ -183,7 +181,7 @@ def resolve_airports(flights: DataFrame, airports: DataFrame) -> DataFrame:
     is not a usable airport drops the row.  ``airports`` is the output of
     :func:`airport_cities` (a reference list, broadcast when provably small).
     """
-    small = broadcast_if_small(airports, LOOKUP_BROADCAST_ROWS)
+    small = airports
     o = small.select(
         F.col("iata_code").alias("_o_code"),
         F.col("city").alias("origin_city"),
@@ -207,7 +205,7 @@ def convert_currency(flights: DataFrame, rates: DataFrame) -> DataFrame:
     ``price = round(price_eur / eur, 2)`` half up; null when no rate exists
     for that day, the rate is zero or the fare is missing.
     """
-    r = broadcast_if_small(rates.select(F.col("date").alias("_fx_day"), "eur"), LOOKUP_BROADCAST_ROWS)
+    r = rates.select(F.col("date").alias("_fx_day"), "eur")
     joined = flights.join(r, F.to_date("access_date") == r["_fx_day"], "left")
     return joined.withColumn("price", eur_to_usd("price_eur", "eur")).drop("_fx_day", "eur", "price_eur")
 

@@ -1,13 +1,13 @@
-"""Session-level helpers: the shared work folder and size-checked broadcasts."""
+"""Session-level helpers: the shared work folder and the package on the executors."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 # Folder chosen by this library when the session names none (local runs).
@@ -24,6 +24,8 @@ def work_dir(spark: SparkSession) -> str:
     """
     path = spark.conf.get(CHECKPOINT_KEY, None) or spark.conf.get(_OWN_WORK_KEY, None)
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="matchtrip-")
         spark.conf.set(_OWN_WORK_KEY, path)
     if not spark.sparkContext.getCheckpointDir():
@@ -44,24 +46,16 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return path
 
 
+def source_name(name: str, source: str) -> str:
+    """``name`` with a tag of the input folder, so that each input has an output of its own."""
+    return f"{name}-{hashlib.md5(source.encode()).hexdigest()[:10]}"
+
+
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A path below the work folder that no earlier run has used."""
     return output_path(spark, *parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex[:12]}")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast only when ``df`` provably holds at most ``max_rows`` rows.
-
-    The check runs a bounded count (``limit(max_rows + 1)``), so it never scans
-    more than ``max_rows + 1`` rows of the lookup.  Above the bound the side is
-    returned unchanged and Spark plans a shuffle join (or adaptive execution
-    converts it at run time if it turns out small after all).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 _SHIPPED_KEY = "matchtrip.python.shipped"
 
 

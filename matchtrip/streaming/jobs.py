@@ -1,7 +1,7 @@
 """Streaming ingest, upsert and running-aggregate jobs.
 
-Sources are folders of Parquet files (new files are new input); one file
-per trigger keeps batches in arrival order.  Sinks are either Spark's
+Sources are folders of Parquet files (new files are new input).  Merges follow
+tie rules of their own, so it doesn't matter which files a batch holds.  Sinks are either Spark's
 exactly-once file sink (append jobs) or an upsert log written by
 ``foreachBatch``: each micro-batch writes the rows it changed into a folder
 named by its batch id (rewritten whole if the batch is replayed after a
@@ -12,32 +12,28 @@ executors and checkpointed.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchtrip.plans import extract, prepare
-from matchtrip.session import output_path, ship_package
+from matchtrip.session import output_path, ship_package, source_name
 from matchtrip.sources.schemas import MATCHES
 from matchtrip.sources.tables import RawTables
+from matchtrip.sources.writers import CSV_OPTIONS
 
 
 def stream_folder(spark: SparkSession, name: str, source: str) -> str:
     """Work folder of one streaming job over one source (checkpoint and sink)."""
-    tag = hashlib.md5(source.encode()).hexdigest()[:10]
-    return output_path(spark, "streams", f"{name}-{tag}")
+    return output_path(spark, "streams", source_name(name, source))
 
 
 def read_table_stream(spark: SparkSession, folder: str, table: str, schema: StructType) -> DataFrame:
-    """Stream the Parquet files of ``table`` in ``folder`` (``<table>*.parquet``)."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{table}*.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(folder)
-    )
+    """Stream ``<table>.parquet`` in ``folder``, one file or a folder of part files.
+
+    Spark streams from a single file only where a pattern names it, hence the ``[t]``.
+    """
+    return spark.readStream.schema(schema).parquet(f"{folder}/{table}.parque[t]")
 
 
 def _run(writer) -> None:
@@ -196,7 +192,7 @@ def rental_pages_to_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table_stream(spark, data_dir, "rental_pages", raw.rental_pages.schema)
     cards = extract.extract_rental_cards(pages).drop("page_id")
     _run(
-        cards.writeStream.format("csv").outputMode("append").option("header", True).option("escape", '"')
+        cards.writeStream.format("csv").outputMode("append").options(**CSV_OPTIONS)
         .option("checkpointLocation", f"{base}/checkpoint").option("path", f"{base}/history")
     )
     return (

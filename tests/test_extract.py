@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from matchtrip.plans import extract
+from matchtrip.plans import extract, flight_pages
 
 
 def test_listing_and_ticket_pages(spark):
@@ -99,11 +99,11 @@ def test_fare_pages_segment_parse_and_build(spark):
          (6, "Consent page", dt.datetime(2024, 4, 30, 12), "AAA", "BBB", dt.date(2024, 5, 1), None)],
         "page_id bigint, body string, fetched_at timestamp_ntz, origin string, destination string, date_leave date, date_return date",
     )
-    segs = extract.segment_flight_results(pages).orderBy("seq").collect()
+    segs = flight_pages.flight_results(pages).orderBy("seq").collect()
     assert [s.tokens[0] for s in segs] == ["6:00AM", "9:00AM", "10:00PM", "11:00AM"]
-    trends = {r.page_id: (r.price_trend, r.price_value) for r in extract.extract_price_trends(pages).collect()}
+    trends = {r.page_id: (r.price_trend, r.price_value) for r in flight_pages.extract_price_trends(pages).collect()}
     assert trends == {5: ("low", 50), 6: (None, None)}
-    fares = extract.flight_pages_to_fares(pages).orderBy("departure_datetime").collect()
+    fares = flight_pages.flight_pages_to_fares(pages).orderBy("departure_datetime").collect()
     assert len(fares) == 4
     first, train, third = fares[0], fares[2], fares[3]
     assert (first.travel_time, first.price_eur, first.airlines, first.layover_n) == (125, 120, "['Corvia']", 0)
@@ -120,7 +120,7 @@ def test_departure_before_observation_gives_minus_one(spark):
         [(5, FARE_PAGE, dt.datetime(2024, 5, 1, 12), "AAA", "BBB", dt.date(2024, 5, 1), dt.date(2024, 5, 3))],
         "page_id bigint, body string, fetched_at timestamp_ntz, origin string, destination string, date_leave date, date_return date",
     )
-    first = extract.flight_pages_to_fares(pages).orderBy("departure_datetime").first()
+    first = flight_pages.flight_pages_to_fares(pages).orderBy("departure_datetime").first()
     assert first.days_advance == -1 and first.one_way is False
 
 

@@ -73,7 +73,7 @@ def test_content_ids_unique_and_stable(spark):
     one = content_ids(df, "id")
     two = content_ids(df.repartition(3), "id")
     ids = [r.id for r in one.collect()]
-    assert sorted(ids) == list(range(5))
+    assert len(set(ids)) == 5
     key = lambda d: sorted((str(r.x), str(r.y), r.id) for r in d.collect())
     assert key(one) == key(two)
 
