@@ -31,7 +31,7 @@ END_OF_TEXT = 0
 #: Nodes that the search for one filling visits before it settles for the best so far.
 MAX_NODES = 2000
 #: Words whose ids a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 
 
 class WordEncoder:

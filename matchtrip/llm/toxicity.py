@@ -29,7 +29,7 @@ MAX_EXAMPLES = 2500
 TOXIC_BYTES, ORDINARY_BYTES = 32_000, 60_000
 MARGINS = range(2, 7)
 #: Windows whose margin a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: Both dictionaries and every window end with this.  The encoder looks for no match in
 #: its last bytes, so a short window would never match anything without it.
