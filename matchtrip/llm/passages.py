@@ -42,6 +42,15 @@ def _runs(words: np.ndarray, size: int) -> np.ndarray:
     return mix(runs)
 
 
+def _least_around(ranks: np.ndarray) -> np.ndarray:
+    """The least value within ``REACH`` of each place, by minima over spans of doubling width."""
+    least, width, span = np.pad(ranks, REACH, constant_values=np.iinfo(np.uint64).max), 2 * REACH + 1, 1
+    while 2 * span <= width:
+        least = np.minimum(least[:-span], least[span:])
+        span *= 2
+    return np.minimum(least[: len(ranks)], least[width - span :])
+
+
 def paragraphs(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """First word of each paragraph, and its shingles, a row each."""
     words = word_hashes(text or "")
@@ -49,9 +58,8 @@ def paragraphs(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     n = WIDTH - SHINGLE + 1
     if len(words) < WIDTH:
         return np.zeros(0, dtype=np.int64), np.zeros((0, n), dtype=np.uint64)
-    ranks = np.pad(_runs(words, 3), REACH, constant_values=np.iinfo(np.uint64).max)
-    least = np.lib.stride_tricks.sliding_window_view(ranks, 2 * REACH + 1).min(axis=1)
-    starts = np.flatnonzero(least == ranks[REACH:-REACH])
+    ranks = _runs(words, 3)
+    starts = np.flatnonzero(_least_around(ranks) == ranks)
     starts = starts[starts <= len(words) - WIDTH]
     return starts, np.lib.stride_tricks.sliding_window_view(shingles, n)[starts]
 
@@ -137,6 +145,10 @@ def _with_last(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, pa.Rec
 
 
 def _similar(group: pa.Table) -> np.ndarray:
+    if group.num_rows == 2:  # most groups
+        a, b = (set(memoryview(s).cast("I")) for s in group["shingles"].to_pylist())
+        alike = 100 * len(a & b) >= PERCENT * len(a | b)
+        return np.array([[True, alike], [alike, True]])
     return overlaps([np.unique(np.frombuffer(s, dtype=np.uint32)) for s in group["shingles"].to_pylist()], PERCENT)
 
 

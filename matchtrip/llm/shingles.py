@@ -74,11 +74,3 @@ def min_hashes(shingles: np.ndarray, n: int) -> np.ndarray:
         block = shingles[at : at + 2048, None] * (seeds | np.uint64(1)) + (seeds >> np.uint64(7))
         np.minimum(lowest, (block ^ (block >> np.uint64(32))).min(axis=0), out=lowest)
     return (mix(lowest) & np.uint64(0xFFFF)).astype(np.uint16)
-
-
-def jaccard_at_least(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    """Whether two sorted sets share ``percent`` per cent of their union or more."""
-    if not len(a) or not len(b) or 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
-        return False
-    shared = len(np.intersect1d(a, b, assume_unique=True))
-    return 100 * shared >= percent * (len(a) + len(b) - shared)
