@@ -49,8 +49,8 @@ def parse(html: str | None) -> Element:
                 del stack[depth:]
             continue
         if tag not in INLINE and tag not in VOID:  # a block ends an open paragraph
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == "p" or tag in _ENDS.get(stack[i].tag, ())), 0)
-            if depth and all(e.tag in INLINE or e.tag in ("p", stack[depth].tag) for e in stack[depth:]):
+            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag not in INLINE), 0)
+            if depth and (stack[depth].tag == "p" or tag in _ENDS.get(stack[depth].tag, ())):
                 del stack[depth:]
         marks = " ".join(value.strip("\"'").lower() for _, value in _MARKS.findall(token["rest"])) if token["rest"] else ""
         element = Element(tag, marks)

@@ -9,9 +9,11 @@ are tried.  Rules come by priority; a detection inside a kept one is suppressed.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import accumulate
 
 import ahocorasick
 import pyarrow as pa
@@ -114,17 +116,21 @@ def find_licenses(words: list[str]) -> tuple[list[Detection], list[Detection]]:
     """Places of the fixed phrases, and what the rules leave after suppression."""
     text = f" {' '.join(words)} "
     gates = dict(hit for _, hit in _automaton().iter(text))
+    starts = list(accumulate((len(word) + 1 for word in words), initial=1))
     found = []
     for rules in gates.values():
         for priority, label, score, pattern in rules:
             for match in pattern.finditer(text):
-                first = text.count(" ", 0, match.start()) - 1
+                first = bisect_left(starts, match.start())
                 found.append(Detection(label, first, first + match[0].count(" "), priority, score))
     phrases = [d for d in found if d.priority == 0]
     kept: list[Detection] = []
+    longest = max((d.last - d.first for d in found), default=0)
+    ends: dict[int, int] = {}  # by first word, the last one of the longest detection kept
     for new in sorted((d for d in found if d.priority), key=lambda d: (d.priority, d.first - d.last, d.first, d.label)):
-        if not any(old.first <= new.first and new.last <= old.last for old in kept):
+        if all(ends.get(first, -1) < new.last for first in range(new.last - longest, new.first + 1)):
             kept.append(new)
+            ends[new.first] = new.last
     return phrases, kept
 
 

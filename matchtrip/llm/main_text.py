@@ -22,6 +22,8 @@ from matchtrip.session import ship_package
 
 #: Pages of a host that its wrapper is induced from, at most.
 MAX_EXAMPLES = 6
+#: Levels of elements that are aligned; what lies deeper is text of the last one.
+LEVELS = 200
 _OTHER_TAGS = frozenset("head nav footer aside form menu dialog button select iframe object svg".split())
 _OTHER_MARKS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies "
@@ -41,21 +43,43 @@ def match_trees(a: Element, b: Element) -> tuple[int, list[tuple[Element, Elemen
     if (a.tag, a.marks) != (b.tag, b.marks):
         return 0, []
     left, right = a.elements(), b.elements()
-    best: list[list[tuple[int, list]]] = [[(0, [])] * (len(right) + 1)]
-    for i, x in enumerate(left):
-        row = [(0, [])]
+    above: list[tuple[int, tuple | None]] = [(0, None)] * (len(right) + 1)  # size, and the pairs as a linked list
+    for x in left:
+        row = [(0, None)]
         for j, y in enumerate(right):
             size, pairs = match_trees(x, y)
-            both = (best[i][j][0] + size, best[i][j][1] + [pairs]) if size else (0, [])
-            row.append(max(both, best[i][j + 1], row[j], key=lambda found: found[0]))
-        best.append(row)
-    size, found = best[-1][-1]
-    return size + 1, [(a, b), *(pair for pairs in found for pair in pairs)]
+            both = (above[j][0] + size, (pairs, above[j][1])) if size else (0, None)
+            row.append(max(both, above[j + 1], row[j], key=lambda found: found[0]))
+        above = row
+    size, rest = above[-1]
+    found = [(a, b)]
+    while rest:
+        pairs, rest = rest
+        found += pairs
+    return size + 1, found
+
+
+def outline(element: Element, levels: int = LEVELS) -> Element:
+    """What is aligned of a page: no menus and the like, and a run of like paragraphs as one."""
+    out, last = Element(element.tag, element.marks), None
+    for child in element.children:
+        if isinstance(child, str):
+            out.children.append(child)
+        elif is_other(child):
+            continue
+        elif not levels:
+            out.children.append(" ".join(text_blocks(child)))
+        elif last and child.tag in _PROSE and (child.tag, child.marks) == (last.tag, last.marks):
+            last.children.append(" ".join(["", *text_blocks(child)]))
+        else:
+            last = outline(child, levels - 1)
+            out.children.append(last)
+    return out
 
 
 def induce(pages: list[str]) -> str:
     """Path of the content element, as ``tag.class`` steps, or '' if the pages show none."""
-    trees = [parse(page) for page in dict.fromkeys(pages)]
+    trees = [outline(parse(page)) for page in dict.fromkeys(pages)]
     if not trees:
         return ""
     base, texts = trees[0], {}
@@ -64,8 +88,6 @@ def induce(pages: list[str]) -> str:
             texts.setdefault(id(own), {own.own_text()}).add(other.own_text())
 
     def slots(element: Element) -> int:
-        if is_other(element):
-            return 0
         varies = len(texts.get(id(element), "??")) > 1  # unmatched nodes are no template
         return int(bool(element.own_text()) and varies) + sum(map(slots, element.elements()))
 
@@ -87,29 +109,32 @@ def extract(html: str | None, wrapper: str | None) -> str:
             here = next((e for e in _all(here) if e.tag in ("article", "main")), here)
             break
         here = inside
-    blocks: list[list[str]] = [[]]
+    return "\n".join(text_blocks(here))
 
-    def walk(element: Element) -> None:
-        for child in element.children:
-            if isinstance(child, str):
-                blocks[-1].append(child)
-            elif child.tag in ("br", "wbr"):
-                blocks[-1].append(" " * (child.tag == "br"))
-            elif not is_other(child):
-                if child.tag not in INLINE:
-                    blocks.append([])
-                walk(child)
-                if child.tag not in INLINE:
-                    blocks.append([])
 
-    walk(here)
-    return "\n".join(text for block in blocks if (text := " ".join("".join(block).split())))
+def text_blocks(element: Element) -> list[str]:
+    """Texts of the blocks inside an element, without menus and the like, however deep it is."""
+    blocks: list[list[str]] = [[]]
+    waiting: list[Element | str | None] = element.children[::-1]
+    while waiting:
+        child = waiting.pop()
+        if child is None:  # the edge of a block
+            blocks.append([])
+        elif isinstance(child, str):
+            blocks[-1].append(child)
+        elif child.tag in ("br", "wbr"):
+            blocks[-1].append(" " * (child.tag == "br"))
+        elif not is_other(child):
+            edge = [None] * (child.tag not in INLINE)
+            waiting += [*edge, *reversed(child.children), *edge]
+    return [text for block in blocks if (text := " ".join("".join(block).split()))]
 
 
 def _all(element: Element) -> Iterator[Element]:
-    for child in element.elements():
-        yield child
-        yield from _all(child)
+    waiting = element.elements()[::-1]
+    while waiting:
+        yield (child := waiting.pop())
+        waiting += reversed(child.elements())
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:

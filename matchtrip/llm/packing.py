@@ -11,6 +11,7 @@ and no group of copies ever meets in one task.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -32,6 +33,8 @@ END_OF_TEXT = 0
 MAX_NODES = 2000
 #: Words whose ids a worker remembers.
 REMEMBERED = 100_000
+#: Tokenizers take the separators 1C to 1F for symbols, unlike ``str.split``.
+_WORD = re.compile(r"[\S\x1c-\x1f]+")
 
 
 class WordEncoder:
@@ -47,7 +50,7 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         for text in texts:
-            words = text.split()
+            words = _WORD.findall(text)
             if new := [word for word in dict.fromkeys(words) if word not in self._known]:
                 if len(self._known) > REMEMBERED:
                     self._known.clear()

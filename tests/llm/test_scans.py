@@ -7,7 +7,7 @@ import zlib
 from collections import Counter
 
 from matchtrip.llm.licenses import find_licenses, scan_licenses, words_of
-from matchtrip.llm.main_text import extract_main_text
+from matchtrip.llm.main_text import extract, extract_main_text, induce
 from matchtrip.llm.quality import score_quality
 from matchtrip.llm.secrets import BASE62, find_secrets, joined, scan_secrets
 from tests.llm.conftest import sentence
@@ -38,6 +38,12 @@ def test_licences_and_suppression(make_docs):
     assert sorted((r.n_words, r.labels, r.n_base) for r in rows) == [(0, "", 0), (6, "gpl-3", 0)]
 
 
+def test_licences_stated_very_often():
+    phrases, stated = find_licenses(words_of("under the MIT license, " * 20_000))
+    assert [d.first for d in phrases] == list(range(0, 80_000, 4))
+    assert [(d.label, d.first, d.last) for d in stated] == [("mit", i, i + 3) for i in range(0, 80_000, 4)]
+
+
 def test_main_text_by_wrapper(spark):
     page = "<html><body><nav><a>Menu {0}</a></nav><div class='ad'>Buy {0}</div><div class=body><h1>Title {0}</h1><p>One &amp; {0}<br>more<p>Two\n {0}</div><p>Same everywhere</p><footer>End {0}</footer></body></html>"
     rows = [(i, f"http://a.example/{i}", page.format(i)) for i in range(8)] + [(9, None, None), (10, "http://b.example/", "<p>Lone<script>x</script>")]
@@ -46,6 +52,14 @@ def test_main_text_by_wrapper(spark):
     assert (found[9], found[10]) == ("", "Lone")
 
 
+def test_main_text_of_deep_and_long_pages():
+    deep = "<div>" * 3000 + "<p>inside {0}</p>" + "</div>" * 3000
+    assert extract(deep.format(1), induce([deep.format(1), deep.format(2)])) == "inside 1"
+    long = ["<ul class=menu><li>Home</ul><div class=text>" + "".join(f"<p>{k} {i}</p>" for i in range(3000 + k)) + "</div>" for k in (1, 2)]
+    assert induce(long) == "div.text"
+    assert extract(long[1], "div.text").count("\n") == 3001
+
+
 def _counts(text: str | None) -> tuple[int, ...]:
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     lines = [line for line in (text or "").split("\n") if line.strip(" \t\r\x0b\x0c")]

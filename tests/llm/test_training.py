@@ -62,7 +62,7 @@ def test_filling_uses_every_piece_once_and_wastes_little():
 
 
 def test_packed_sequences_hold_the_documents(make_docs):
-    texts = [None, "", "Ein Text, <|endoftext|> und mehr!", "x" * 40, *[" ".join(sentence(i, 30 * i)) for i in range(1, 25)]]
+    texts = [None, "", "Ein Text, <|endoftext|> und mehr!", "x" * 40, "a\x1cb\x85c\u2003d", *[" ".join(sentence(i, 30 * i)) for i in range(1, 25)]]
     packed = pack_documents(make_docs(texts), default_tokenizer(), capacity=256, keep_ids=True)
     held = {r.sequence_id: np.frombuffer(bytes(r.ids), dtype="<u4") for r in sequences(packed).collect()}
     tokenizer = Tokenizer.from_file(default_tokenizer())
