@@ -36,48 +36,71 @@ def in_blocks(members: DataFrame, size: int) -> DataFrame:
     )
 
 
-def link_members(members: DataFrame, linked: Callable[[pa.Table], np.ndarray], size: int) -> DataFrame:
+def link_members(
+    members: DataFrame,
+    linked: Callable[[pa.Table], np.ndarray],
+    size: int,
+    linked_pairs: Callable[[pa.Table, pa.Table], np.ndarray] | None = None,
+) -> DataFrame:
     """Edges (a, b) that connect the linked members of every group.
 
     ``members`` has ``grp`` (long), ``id`` (long) and what ``linked`` reads; that
     function gets some members and returns a square matrix that tells which two
-    of them are linked.
+    of them are linked.  ``linked_pairs`` may judge all groups of two at once: it
+    gets their first and their second members, and tells which are linked.
     """
 
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _whole_groups(batches):
-            if group.num_rows < 2:
-                continue
-            ids, block = group["id"].to_numpy(), group["block"].to_numpy()
-            links = linked(group)
-            if group["left"][0] != group["right"][0]:
-                links &= block[:, None] != block[None, :]
-            pairs = _forest(ids, links)
-            if len(pairs):
+        for rows, cuts in _whole_groups(batches):
+            sizes, found = np.diff(cuts), []
+            if linked_pairs and (sizes == 2).any():
+                at = cuts[:-1][sizes == 2]
+                a, b = rows.take(at), rows.take(at + 1)
+                meet = (a["left"].to_numpy() == a["right"].to_numpy()) | (a["block"].to_numpy() != b["block"].to_numpy())
+                ids = np.sort([a["id"].to_numpy(), b["id"].to_numpy()], axis=0).T
+                found.append(ids[linked_pairs(a, b) & meet & (ids[:, 0] != ids[:, 1])])
+            for start, n in zip(cuts, sizes):
+                if n > (2 if linked_pairs else 1):
+                    found.append(_group_edges(rows.slice(start, n), linked))
+            if found:
+                pairs = np.concatenate(found)
                 yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
     place = ["grp", "left", "right"]
     return map_rows(in_blocks(members, size).repartition(*place).sortWithinPartitions(*place), edges, EDGES)
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Cut sorted batches into tables of one (grp, left, right) each."""
-    rest: list[pa.RecordBatch] = []
+def _group_edges(group: pa.Table, linked: Callable[[pa.Table], np.ndarray]) -> np.ndarray:
+    links, block = linked(group), group["block"].to_numpy()
+    if group["left"][0] != group["right"][0]:
+        links &= block[:, None] != block[None, :]
+    return _forest(group["id"].to_numpy(), links)
+
+
+def with_last(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, pa.RecordBatch]]:
+    """Each batch, and whether it is the last one."""
+    before = None
     for batch in batches:
-        if not batch.num_rows:
+        if before is not None:
+            yield False, before
+        before = batch
+    if before is not None:
+        yield True, before
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Sorted rows with the places where each (grp, left, right) starts, and the end of the last one."""
+    rest: list[pa.Table] = []
+    for last, batch in with_last(batches):
+        rows = pa.concat_tables([*rest, pa.Table.from_batches([batch])])
+        if not rows.num_rows:
             continue
-        place = np.stack([batch.column(c).to_numpy().astype(np.int64) for c in ("grp", "left", "right")])
-        cuts = (np.flatnonzero((place[:, 1:] != place[:, :-1]).any(axis=0)) + 1).tolist()
-        if rest and any(rest[-1].column(c)[-1].as_py() != batch.column(c)[0].as_py() for c in ("grp", "left", "right")):
-            yield pa.Table.from_batches(rest)
-            rest = []
-        for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
-            if start:
-                yield pa.Table.from_batches(rest)
-                rest = []
-            rest.append(batch.slice(start, end - start))
-    if rest:
-        yield pa.Table.from_batches(rest)
+        place = np.stack([rows[c].to_numpy().astype(np.int64) for c in ("grp", "left", "right")])
+        cuts = np.concatenate([[0], np.flatnonzero((place[:, 1:] != place[:, :-1]).any(axis=0)) + 1, [rows.num_rows]])
+        if not last:  # the last group may go on
+            rest, cuts = [rows.slice(cuts[-2])], cuts[:-1]
+        if len(cuts) > 1:
+            yield rows, cuts
 
 
 def _forest(ids: np.ndarray, links: np.ndarray) -> np.ndarray:

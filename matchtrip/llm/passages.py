@@ -20,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchtrip.llm.groups import components, link_members
+from matchtrip.llm.groups import components, link_members, with_last
 from matchtrip.llm.near_duplicates import overlaps
-from matchtrip.llm.shingles import mix, word_hashes
+from matchtrip.llm.shingles import mix, word_hashes_of
 from matchtrip.llm.tables import map_rows, read, saved
 
 WIDTH = 16
@@ -31,6 +31,8 @@ SHINGLE = 5
 BANDS, ROWS = 3, 2
 PERCENT = 80
 BLOCK = 256
+#: Texts are hashed together until they have this many characters.
+CHARACTERS = 50_000
 _SEEDS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -51,17 +53,36 @@ def _least_around(ranks: np.ndarray) -> np.ndarray:
     return np.minimum(least[: len(ranks)], least[width - span :])
 
 
-def paragraphs(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """First word of each paragraph, and its shingles, a row each."""
-    words = word_hashes(text or "")
-    shingles = _runs(words, SHINGLE)
+def paragraphs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each paragraph its text's number, its first word there, and its shingles, a row each."""
+    words, counts = word_hashes_of(texts)
     n = WIDTH - SHINGLE + 1
     if len(words) < WIDTH:
-        return np.zeros(0, dtype=np.int64), np.zeros((0, n), dtype=np.uint64)
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros((0, n), dtype=np.uint64)
+    owner, ends = np.repeat(np.arange(len(counts)), counts), np.cumsum(counts)
+    left = ends[owner] - np.arange(len(words))  # words from here to the text's end
     ranks = _runs(words, 3)
-    starts = np.flatnonzero(_least_around(ranks) == ranks)
-    starts = starts[starts <= len(words) - WIDTH]
-    return starts, np.lib.stride_tricks.sliding_window_view(shingles, n)[starts]
+    # Texts lie so far apart that none is in reach of another.
+    inside = np.flatnonzero(left[: len(ranks)] >= 3)
+    spread = inside + REACH * owner[inside]
+    placed = np.full(spread[-1] + 1 if len(spread) else 0, np.iinfo(np.uint64).max, dtype=np.uint64)
+    placed[spread] = ranks[inside]
+    starts = inside[(_least_around(placed)[spread] == ranks[inside]) & (left[inside] >= WIDTH)] if len(spread) else inside
+    shingles = np.lib.stride_tricks.sliding_window_view(_runs(words, SHINGLE), n)[starts]
+    return owner[starts], starts - (ends - counts)[owner[starts]], shingles
+
+
+def _cut(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``paragraphs`` of many texts, some at a time."""
+    found, some, size, first = [], [], 0, 0
+    for i, text in enumerate(texts.to_pylist(), 1):
+        some.append(text)
+        size += len(text or "")
+        if size > CHARACTERS or i == len(texts):
+            owner, starts, shingles = paragraphs(some)
+            found.append((owner + first, starts, shingles))
+            some, size, first = [], 0, i
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def band_keys(shingles: np.ndarray) -> np.ndarray:
@@ -86,13 +107,12 @@ def _paragraph_rows(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [paragraphs(text.as_py()) for text in batch.column("text")]
-            if not found:
+            if not batch.num_rows:
                 continue
-            shingles = np.concatenate([s for _, s in found])
+            owner, starts, shingles = _cut(batch.column("text"))
             out = {
-                "doc_id": lambda: pa.array(np.repeat(batch.column("doc_id").to_numpy(), [len(s) for s, _ in found])),
-                "start": lambda: pa.array(np.concatenate([s for s, _ in found]).astype(np.int32)),
+                "doc_id": lambda: batch.column("doc_id").take(pa.array(owner)),
+                "start": lambda: pa.array(starts.astype(np.int32)),
                 "digest": lambda: pa.array(digests(shingles).view(np.int64)),
                 "shingles": lambda: pa.array([row.tobytes() for row in shingles.astype(np.uint32)], pa.binary()),
             }
@@ -108,7 +128,7 @@ def _colliding(docs: DataFrame) -> DataFrame:
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                shingles = np.concatenate([paragraphs(text.as_py())[1] for text in batch.column("text")])
+                shingles = _cut(batch.column("text"))[2]
                 ids, first = np.unique(digests(shingles), return_index=True)
                 keys = band_keys(shingles[first])
                 yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(ids.repeat(BANDS).view(np.int64))], ["grp", "id"])
@@ -118,7 +138,7 @@ def _colliding(docs: DataFrame) -> DataFrame:
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = np.zeros((2, 0), dtype=np.int64)
-        for last, batch in _with_last(batches):
+        for last, batch in with_last(batches):
             found = np.concatenate([rest, [column.to_numpy() for column in batch.columns]], axis=1)
             new = np.ones(found.shape[1], dtype=bool)
             new[1:] = (found[:, 1:] != found[:, :-1]).any(axis=0)
@@ -134,24 +154,18 @@ def _colliding(docs: DataFrame) -> DataFrame:
     return map_rows(rows, shared, "grp long, id long")
 
 
-def _with_last(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, pa.RecordBatch]]:
-    before = None
-    for batch in batches:
-        if before is not None:
-            yield False, before
-        before = batch
-    if before is not None:
-        yield True, before
-
-
 def _similar(group: pa.Table) -> np.ndarray:
-    if group.num_rows == 2:  # most groups
-        a, b = (set(memoryview(s).cast("I")) for s in group["shingles"].to_pylist())
-        alike = 100 * len(a & b) >= PERCENT * len(a | b)
-        return np.array([[True, alike], [alike, True]])
     return overlaps([np.unique(np.frombuffer(s, dtype=np.uint32)) for s in group["shingles"].to_pylist()], PERCENT)
 
 
+def _similar_pairs(a: pa.Table, b: pa.Table) -> np.ndarray:
+    """Which rows of ``a`` and ``b`` share enough of their distinct shingles."""
+    a, b = (np.sort(np.frombuffer(b"".join(t["shingles"].to_pylist()), dtype=np.uint32).reshape(t.num_rows, -1)) for t in (a, b))
+    new_a, new_b = (np.pad(x[:, 1:] != x[:, :-1], ((0, 0), (1, 0)), constant_values=True) for x in (a, b))
+    shared = sum((new_a[:, i] & (a[:, i, None] == b).any(axis=1)).astype(np.int64) for i in range(a.shape[1]))
+    return 100 * shared >= PERCENT * (new_a.sum(axis=1) + new_b.sum(axis=1) - shared)
+
+
 def shared_passages(docs: DataFrame) -> DataFrame:
     """Passages that two or more documents share: one row per document and run of words.
 
@@ -165,7 +179,7 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     wanted = colliding.select(F.col("id").alias("digest")).distinct()
     held = _paragraph_rows(docs, {"digest": "long", "shingles": "binary"}).join(wanted, "digest", "left_semi")
     held = held.groupBy(F.col("digest").alias("id")).agg(F.min("shingles").alias("shingles"))
-    classes = components(link_members(colliding.join(held, "id"), _similar, BLOCK)).withColumnRenamed("id", "digest")
+    classes = components(link_members(colliding.join(held, "id"), _similar, BLOCK, _similar_pairs)).withColumnRenamed("id", "digest")
 
     placed = places.join(classes, "digest", "left").select("doc_id", "start", F.coalesce("component", "digest").alias("passage"))
     owners = placed.groupBy("passage").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
