@@ -13,12 +13,10 @@ from math import log
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchtrip.llm.tables import chosen_by_hash, read
+from matchtrip.llm.tables import read
 
 BUCKETS = 16384
 WINDOW = 8
-#: Trusted documents that the target is counted on, at most; they are taken by the order of a hash.
-MAX_TRUSTED = 20_000
 MIN_SCORE = -0.06
 
 
@@ -34,19 +32,22 @@ def _bucket(gram: Column) -> Column:
     return F.pmod(gram, F.lit(BUCKETS)).cast("int")
 
 
+def _bucket_counts(docs: DataFrame) -> list[int]:
+    """How many words and pairs of all texts fall in each bucket, and one more."""
+    grams = _hashed(docs.select("text")).select(F.explode(F.concat("word", "pair")).alias("gram"))
+    counts = [1] * BUCKETS
+    for bucket, n in grams.groupBy(_bucket(F.col("gram"))).count().collect():  # a row per bucket at most
+        counts[bucket] += n
+    return counts
+
+
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """log(target / raw) of every bucket, with one added to each count.
 
-    ``trusted`` has the ``doc_id`` of trusted documents.  Without any the ratios are 0.
+    ``trusted`` has the ``doc_id`` of trusted documents, all of which are counted.
+    Without any the ratios are 0.
     """
-    chosen = F.broadcast(chosen_by_hash(trusted, MAX_TRUSTED).withColumn("chosen", F.lit(1)))
-    marked = docs.select("doc_id", "text").join(chosen, "doc_id", "left")
-    grams = _hashed(marked).select("chosen", F.explode(F.concat("word", "pair")).alias("gram"))
-    counts = grams.groupBy(_bucket(F.col("gram")).alias("bucket")).agg(F.count("*").alias("raw"), F.count("chosen").alias("target"))
-    raw, target = [1] * BUCKETS, [1] * BUCKETS
-    for row in counts.collect():  # a row per bucket at most
-        raw[row.bucket] += row.raw
-        target[row.bucket] += row.target
+    raw, target = _bucket_counts(docs), _bucket_counts(docs.join(trusted.select("doc_id"), "doc_id", "left_semi"))
     if sum(target) == BUCKETS:
         return [0.0] * BUCKETS
     shift = log(sum(raw) / sum(target))
