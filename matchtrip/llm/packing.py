@@ -31,10 +31,11 @@ CAPACITY = 2048
 END_OF_TEXT = 0
 #: Nodes that the search for one filling visits before it settles for the best so far.
 MAX_NODES = 2000
-#: Words whose ids a worker remembers.
+#: Words whose ids a worker remembers, and as many from before.
 REMEMBERED = 100_000
-#: Tokenizers take the separators 1C to 1F for symbols, unlike ``str.split``.
-_WORD = re.compile(r"[\S\x1c-\x1f]+")
+#: Tokenizers take these separators for symbols, unlike ``str.split``.
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
+_WORD = re.compile(rf"[\S{_SEPARATORS}]+")
 
 
 class WordEncoder:
@@ -47,18 +48,27 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._known: dict[str, bytes] = {}
+        self._before: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         for text in texts:
-            words = _WORD.findall(text)
-            if new := [word for word in dict.fromkeys(words) if word not in self._known]:
-                if len(self._known) > REMEMBERED:
-                    self._known.clear()
-                    new = list(dict.fromkeys(words))
-                for word, found in zip(new, self._tokenizer.encode_batch(new, add_special_tokens=False)):
-                    self._known[word] = np.array(found.ids, dtype="<u4").tobytes()
+            words = _WORD.findall(text) if any(c in text for c in _SEPARATORS) else text.split()
+            if new := set(words).difference(self._known):
+                if len(self._known) > REMEMBERED:  # words in use move over from what was known before
+                    self._known, self._before = {}, self._known
+                    new = set(words)
+                self._learn(new)
             yield b"".join(map(self._known.__getitem__, words))
 
+    def _learn(self, words: set[str]) -> None:
+        self._known.update((word, self._before[word]) for word in words if word in self._before)
+        if unseen := list(words.difference(self._before)):
+            found = self._tokenizer.encode(" ".join(unseen), add_special_tokens=False)
+            ids = np.array(found.ids, dtype="<u4").tobytes()
+            starts = np.maximum.accumulate(np.array([start for start, _ in found.offsets] or [0]))
+            cuts = [4 * int(n) for n in np.searchsorted(starts, np.cumsum([0, *(len(word) + 1 for word in unseen)]))]
+            self._known.update((word, ids[start:end]) for word, start, end in zip(unseen, cuts, cuts[1:]))
+
 
 @lru_cache(maxsize=2)
 def encoder(definition: str) -> WordEncoder:
