@@ -16,12 +16,12 @@ from matchtrip.session import fresh_path, output_path, source_name
 from matchtrip.sources import writers
 from matchtrip.sources.tables import RawTables
 
-DEFAULT_TEAMS = itinerary.DEFAULT_TEAMS
+TEAM_A, TEAM_B = itinerary.DEFAULT_TEAMS
 DEFAULT_CITY = "maraldmar"
 
 
-def _data(spark: SparkSession, data_dir: str, teams=None) -> TripData:
-    return TripData(RawTables(spark, data_dir), teams=teams)
+def _data(spark: SparkSession, data_dir: str, teams=None, ignore_case: bool = False) -> TripData:
+    return TripData(RawTables(spark, data_dir), teams=teams, ignore_case=ignore_case)
 
 
 def _publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -84,9 +84,11 @@ def airport_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ matches and tickets
 
 
-def matches_by_teams(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = _data(spark, data_dir)
-    return itinerary.matches_by_teams(d.matches, *DEFAULT_TEAMS)
+def matches_by_teams(
+    spark: SparkSession, data_dir: str, team_a: str = TEAM_A, team_b: str = TEAM_B, ignore_case: bool = False
+) -> DataFrame:
+    """Matches in which both teams play."""
+    return itinerary.matches_by_teams(_data(spark, data_dir).matches, team_a, team_b, ignore_case)
 
 
 def match_ticket_offers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,8 +100,10 @@ def lowest_ticket_per_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return _data(spark, data_dir).priced
 
 
-def lowest_ticket_for_teams(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _data(spark, data_dir, DEFAULT_TEAMS).priced
+def lowest_ticket_for_teams(
+    spark: SparkSession, data_dir: str, team_a: str = TEAM_A, team_b: str = TEAM_B, ignore_case: bool = False
+) -> DataFrame:
+    return _data(spark, data_dir, (team_a, team_b), ignore_case).priced
 
 
 def ticket_price_timeline(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY) -> DataFrame:
@@ -143,14 +147,18 @@ def hotel_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish(spark, _data(spark, data_dir).hotel_itineraries, "hotel_itineraries")
 
 
-def team_rental_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rental itineraries for matches between the default two teams."""
-    return _data(spark, data_dir, DEFAULT_TEAMS).rental_itineraries
+def team_rental_itineraries(
+    spark: SparkSession, data_dir: str, team_a: str = TEAM_A, team_b: str = TEAM_B, ignore_case: bool = False
+) -> DataFrame:
+    """Rental itineraries for matches between two teams."""
+    return _data(spark, data_dir, (team_a, team_b), ignore_case).rental_itineraries
 
 
-def team_hotel_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hotel itineraries for matches between the default two teams."""
-    return _data(spark, data_dir, DEFAULT_TEAMS).hotel_itineraries
+def team_hotel_itineraries(
+    spark: SparkSession, data_dir: str, team_a: str = TEAM_A, team_b: str = TEAM_B, ignore_case: bool = False
+) -> DataFrame:
+    """Hotel itineraries for matches between two teams."""
+    return _data(spark, data_dir, (team_a, team_b), ignore_case).hotel_itineraries
 
 
 def cheapest_cities_by_flight(spark: SparkSession, data_dir: str) -> DataFrame:

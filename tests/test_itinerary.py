@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from matchtrip import jobs
 from matchtrip.functions.money import mean_price
+from matchtrip.functions.teams import has_both_teams
 from matchtrip.plans import itinerary, reports
 from matchtrip.plans.data import TripData
 from matchtrip.sources import schemas
@@ -145,6 +147,16 @@ def test_summary_reports_equal_plain_itineraries(medium):
     assert _bag(reports.cheapest_itinerary_per_match(medium.rental_windows, medium.hotel_windows)) == _bag(plain_best)
 
 
+def test_two_team_itineraries_are_those_of_their_matches(spark, sf_medium, medium):
+    trips = medium.rental_itineraries
+    pair = trips.select("teams").first().teams[:2]
+    want = {r.match_id for r in trips.filter(has_both_teams("teams", *pair)).select("match_id").distinct().collect()}
+    shouted = [team.upper() for team in pair]
+    got = jobs.team_rental_itineraries(spark, sf_medium, *shouted, ignore_case=True).select("match_id").distinct()
+    assert want and {r.match_id for r in got.collect()} == want
+    assert want <= {r.match_id for r in jobs.matches_by_teams(spark, sf_medium, *pair).collect()}
+
+
 def test_one_way_equals_pairing_first(medium):
     from matchtrip.operators.fares import average_fares, collapse_observations
 
