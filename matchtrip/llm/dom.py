@@ -23,6 +23,8 @@ class Element:
     tag: str
     marks: str = ""
     children: list[Element | str] = field(default_factory=list)
+    #: Whether the page's main part or a first-level heading is inside.
+    leads: bool = False
 
     def elements(self) -> list[Element]:
         return [child for child in self.children if isinstance(child, Element)]
@@ -52,9 +54,14 @@ def parse(html: str | None) -> Element:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag not in INLINE), 0)
             if depth and (stack[depth].tag == "p" or tag in _ENDS.get(stack[depth].tag, ())):
                 del stack[depth:]
-        marks = " ".join(value.strip("\"'").lower() for _, value in _MARKS.findall(token["rest"])) if token["rest"] else ""
+        marks = " ".join(" ".join(value.strip("\"'").lower() for _, value in _MARKS.findall(token["rest"])).replace(">", " ").split()) if token["rest"] else ""
         element = Element(tag, marks)
         stack[-1].children.append(element)
+        if tag in ("h1", "main"):
+            for above in reversed(stack):
+                if above.leads:
+                    break
+                above.leads = True
         if tag not in VOID and not token["rest"].endswith("/"):
             stack.append(element)
     if at < len(html):

@@ -9,7 +9,8 @@ content element, and its path is the wrapper that all pages of the host are read
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from functools import lru_cache
 
 import pandas as pd
 import pyarrow as pa
@@ -30,12 +31,39 @@ _OTHER_MARKS = frozenset(
     "consent disclaimer footer menu modal nav navbar navigation newsletter notice popup promo promotion related search share "
     "sharing sidebar social sponsored subscribe widget".split()
 )
+#: Words that say nothing of an element's kind: ``site-footer`` is a footer, ``related-work`` is no list of related pages.
+_PLAIN_MARKS = frozenset(
+    "area article articles bar block blog body bottom box col column container content desktop div entry fixed global group header "
+    "holder id inner item items js layout left link links list main mobile outer page panel post posts primary right row secondary "
+    "section site slot sticky text title top unit widgets wp wrap wrapper".split()
+)
+#: Elements that names never tell anything about.
+_OWN_TAGS = frozenset("html body main article h1 h2 h3 h4 h5 h6".split())
 _PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li dd dt td th figcaption".split())
+_RUNNING = frozenset("p blockquote pre".split())
+
+
+@lru_cache(maxsize=1 << 14)
+def _marked_other(marks: str) -> bool:
+    """Whether a class, id or role consists of words for menus and the like, and plain ones."""
+    for mark in marks.split():
+        words = {word for word in re.split(r"[^a-z]+", mark) if len(word) > 1}
+        if not words.isdisjoint(_OTHER_MARKS) and words <= _OTHER_MARKS | _PLAIN_MARKS:
+            return True
+    return False
 
 
-def is_other(element: Element) -> bool:
-    """Menus, footers, sidebars, notices, adverts, forms and comments, by tag or class."""
-    return element.tag in _OTHER_TAGS or bool(element.marks) and not _OTHER_MARKS.isdisjoint(re.split(r"[^a-z0-9]+", element.marks))
+def is_other(element: Element, content: Collection[str] = ()) -> bool:
+    """Menus, footers, sidebars, notices, adverts, forms and comments, by tag or class.
+
+    A class does not count for what holds the page's main part or first heading, nor
+    if it is in ``content``.
+    """
+    if element.tag in _OTHER_TAGS:
+        return True
+    if not element.marks or element.leads or element.tag in _OWN_TAGS or element.marks in content:
+        return False
+    return _marked_other(element.marks)
 
 
 def match_trees(a: Element, b: Element) -> tuple[int, list[tuple[Element, Element]]]:
@@ -59,60 +87,81 @@ def match_trees(a: Element, b: Element) -> tuple[int, list[tuple[Element, Elemen
     return size + 1, found
 
 
-def outline(element: Element, levels: int = LEVELS) -> Element:
+def outline(element: Element, levels: int = LEVELS, content: Collection[str] = ()) -> Element:
     """What is aligned of a page: no menus and the like, and a run of like paragraphs as one."""
-    out, last = Element(element.tag, element.marks), None
+    out, last = Element(element.tag, element.marks, leads=element.leads), None
     for child in element.children:
         if isinstance(child, str):
             out.children.append(child)
-        elif is_other(child):
+        elif is_other(child, content):
             continue
         elif not levels:
-            out.children.append(" ".join(text_blocks(child)))
+            out.children.append(" ".join(text_blocks(child, content)))
         elif last and child.tag in _PROSE and (child.tag, child.marks) == (last.tag, last.marks):
-            last.children.append(" ".join(["", *text_blocks(child)]))
+            last.children.append(" ".join(["", *text_blocks(child, content)]))
         else:
-            last = outline(child, levels - 1)
+            last = outline(child, levels - 1, content)
             out.children.append(last)
     return out
 
 
 def induce(pages: list[str]) -> str:
-    """Path of the content element, as ``tag.class`` steps, or '' if the pages show none."""
-    trees = [outline(parse(page)) for page in dict.fromkeys(pages)]
+    """Path of the content element, as ``tag.class`` steps, or '' if the pages show none.
+
+    If all text that varies stands in elements named like menus, the names of those
+    with running text follow, one a line; they tell nothing on this host.
+    """
+    trees = [parse(page) for page in dict.fromkeys(pages)]
     if not trees:
         return ""
+    base, slots = align([outline(tree) for tree in trees])
+    content = []
+    if not slots[base]:
+        named = {e.marks for tree in trees for e in _all(tree) if _marked_other(e.marks)}
+        whole, varying = align([outline(tree, content=named) for tree in trees])
+        holders = [e for e in _all(whole) if e.marks in named and varying[e]]
+        content = sorted({e.marks for e in holders if any(varying[inner] and inner.tag in _RUNNING for inner in _all(e))})
+        base, slots = align([outline(tree, content=content) for tree in trees])
+    path, here = [], base
+    while inside := [child for child in here.elements() if slots[child]]:
+        if len(inside) > 1 or inside[0].tag in _PROSE or inside[0].tag in INLINE or slots[here] > slots[inside[0]]:
+            break
+        here = inside[0]
+        path.append(f"{here.tag}.{here.marks}")
+    return "\n".join([">".join(path), *content])
+
+
+def align(trees: list[Element]) -> tuple[Element, dict[Element, int]]:
+    """The first tree, and how many texts that vary between the trees each of its elements holds."""
     base, texts = trees[0], {}
     for tree in trees[1:]:
         for own, other in match_trees(base, tree)[1]:
-            texts.setdefault(id(own), {own.own_text()}).add(other.own_text())
+            texts.setdefault(own, {own.own_text()}).add(other.own_text())
+    slots: dict[Element, int] = {}
 
-    def slots(element: Element) -> int:
-        varies = len(texts.get(id(element), "??")) > 1  # unmatched nodes are no template
-        return int(bool(element.own_text()) and varies) + sum(map(slots, element.elements()))
+    def count(element: Element) -> int:
+        varies = len(texts.get(element, "??")) > 1  # unmatched nodes are no template
+        slots[element] = int(bool(element.own_text()) and varies) + sum(map(count, element.elements()))
+        return slots[element]
 
-    path, here = [], base
-    while inside := [child for child in here.elements() if slots(child)]:
-        if len(inside) > 1 or inside[0].tag in _PROSE or inside[0].tag in INLINE or slots(here) > slots(inside[0]):
-            break
-        here = inside[0]
-        path.append(f"{here.tag}.{here.marks}")
-    return ">".join(path)
+    count(base)
+    return base, slots
 
 
 def extract(html: str | None, wrapper: str | None) -> str:
     """Text blocks of the wrapper's element, one a line; of the whole page where it has none."""
+    path, *content = (wrapper or "").split("\n")
     here = parse(html)
-    for step in (wrapper or "").split(">") if wrapper else []:
+    for step in path.split(">") if path else []:
         inside = next((child for child in here.elements() if f"{child.tag}.{child.marks}" == step), None)
         if inside is None:
             here = next((e for e in _all(here) if e.tag in ("article", "main")), here)
             break
         here = inside
-    return "\n".join(text_blocks(here))
+    return "\n".join(text_blocks(here, content))
 
 
-def text_blocks(element: Element) -> list[str]:
+def text_blocks(element: Element, content: Collection[str] = ()) -> list[str]:
     """Texts of the blocks inside an element, without menus and the like, however deep it is."""
     blocks: list[list[str]] = [[]]
     waiting: list[Element | str | None] = element.children[::-1]
@@ -124,7 +173,7 @@ def text_blocks(element: Element) -> list[str]:
             blocks[-1].append(child)
         elif child.tag in ("br", "wbr"):
             blocks[-1].append(" " * (child.tag == "br"))
-        elif not is_other(child):
+        elif not is_other(child, content):
             edge = [None] * (child.tag not in INLINE)
             waiting += [*edge, *reversed(child.children), *edge]
     return [text for block in blocks if (text := " ".join("".join(block).split()))]

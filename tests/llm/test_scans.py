@@ -60,6 +60,19 @@ def test_main_text_of_deep_and_long_pages():
     assert extract(long[1], "div.text").count("\n") == 3001
 
 
+def test_names_do_not_hide_the_main_text():
+    page = (
+        "<body class='has-sidebar'><div class=sidebar>Aside {0}</div><div class='site-footer'>Foot {0}</div><article><h2 id=social-policy>Policy {0}</h2>"
+        "<section id=related-work><p>Work {0}</section><div class=related-posts>More {0}</div></article></body>"
+    )
+    pages = [page.format(i) for i in range(3)]
+    assert extract(pages[1], induce(pages)) == extract(pages[1], None) == "Policy 1\nWork 1"
+    titled = "<div class=menu><h1>Soups {0}</h1><p>Leek {0}</div>"
+    assert extract(titled.format(1), None) == "Soups 1\nLeek 1"
+    dishes = ["<div>Our kitchen</div><div class=menu><p>Leek soup {0}</div><div class=ad>Buy {0}</div>".format(i) for i in range(3)]
+    assert extract(dishes[2], induce(dishes)) == "Leek soup 2"
+
+
 def _counts(text: str | None) -> tuple[int, ...]:
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     lines = [line for line in (text or "").split("\n") if line.strip(" \t\r\x0b\x0c")]
