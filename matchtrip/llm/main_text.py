@@ -3,7 +3,8 @@
 Some pages of each host are aligned, node by node, by simple tree matching.  Nodes with
 the same text on all of them belong to the host's template; nodes whose text varies are
 its slots.  The smallest element that holds every slot of running text is the host's
-content element, and its path is the wrapper that all pages of the host are read by.
+content element.  Its path and the template's texts beside it are the wrapper that all
+pages of the host are read by: a page's text is all that the template does not explain.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Collection, Iterator
 from functools import lru_cache
+from hashlib import blake2b
 
 import pandas as pd
 import pyarrow as pa
@@ -109,7 +111,8 @@ def induce(pages: list[str]) -> str:
     """Path of the content element, as ``tag.class`` steps, or '' if the pages show none.
 
     If all text that varies stands in elements named like menus, the names of those
-    with running text follow, one a line; they tell nothing on this host.
+    with running text follow, one a line; they tell nothing on this host.  Then come
+    the texts beside the path that are the same on all pages.
     """
     trees = [parse(page) for page in dict.fromkeys(pages)]
     if not trees:
@@ -122,13 +125,20 @@ def induce(pages: list[str]) -> str:
         holders = [e for e in _all(whole) if e.marks in named and varying[e]]
         content = sorted({e.marks for e in holders if any(varying[inner] and inner.tag in _RUNNING for inner in _all(e))})
         base, slots = align([outline(tree, content=content) for tree in trees])
-    path, here = [], base
+    path, here, fixed = [], base, set()
     while inside := [child for child in here.elements() if slots[child]]:
         if len(inside) > 1 or inside[0].tag in _PROSE or inside[0].tag in INLINE or slots[here] > slots[inside[0]]:
             break
+        fixed |= {_fixed(child, " ".join(text_blocks(child, content))) for child in here.elements() if not slots[child]}
+        fixed.add(_fixed(here, here.own_text(), "own"))
         here = inside[0]
         path.append(f"{here.tag}.{here.marks}")
-    return "\n".join([">".join(path), *content])
+    return "\n".join([">".join(path), *content, *sorted(fixed - {""})])
+
+
+def _fixed(element: Element, text: str, kind: str = "all") -> str:
+    """Names a text of the host's template by its element; '' if there is none."""
+    return f"{element.tag}.{element.marks}>{kind}>{blake2b(text.encode('utf-8', 'replace'), digest_size=8).hexdigest()}" if text else ""
 
 
 def align(trees: list[Element]) -> tuple[Element, dict[Element, int]]:
@@ -149,16 +159,29 @@ def align(trees: list[Element]) -> tuple[Element, dict[Element, int]]:
 
 
 def extract(html: str | None, wrapper: str | None) -> str:
-    """Text blocks of the wrapper's element, one a line; of the whole page where it has none."""
-    path, *content = (wrapper or "").split("\n")
-    here = parse(html)
+    """Text blocks of the page, one a line, without the host's template around the content.
+
+    All elements that fit the wrapper's path are followed.  What stands beside them is
+    left out only if it has the very text that it has on the host's other pages.
+    """
+    path, *rest = (wrapper or "").split("\n")
+    content, fixed = [line for line in rest if ">" not in line], {line for line in rest if ">" in line}
+    known = {line.rpartition(">")[0] for line in fixed}
+    page = parse(html)
+    here = [page]
     for step in path.split(">") if path else []:
-        inside = next((child for child in here.elements() if f"{child.tag}.{child.marks}" == step), None)
-        if inside is None:
-            here = next((e for e in _all(here) if e.tag in ("article", "main")), here)
-            break
+        inside = []
+        for element in here:
+            if f"{element.tag}.{element.marks}>own" in known and _fixed(element, element.own_text(), "own") in fixed:
+                element.children = [" " if isinstance(child, str) else child for child in element.children]
+            for child in element.elements():
+                name = f"{child.tag}.{child.marks}"
+                if f"{name}>all" in known and _fixed(child, " ".join(text_blocks(child, content))) in fixed:
+                    child.children = []
+                elif name == step and not is_other(child, content):
+                    inside.append(child)
         here = inside
-    return "\n".join(text_blocks(here, content))
+    return "\n".join(text_blocks(page, content))
 
 
 def text_blocks(element: Element, content: Collection[str] = ()) -> list[str]:
@@ -208,8 +231,8 @@ def _with_host(pages: DataFrame) -> DataFrame:
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """One row per page: ``page_id``, ``url`` and ``text``, which is empty if there is none.
 
-    A page without a host, or unlike its host's others, is read by its article element,
-    or else whole but for menus and the like.  Null pages count as empty.
+    A page without a host, or unlike its host's others, is read whole but for menus and
+    the like.  Null pages count as empty.
     """
     wrappers = saved(induce_wrappers(pages), "wrappers")
 

@@ -73,6 +73,16 @@ def test_names_do_not_hide_the_main_text():
     assert extract(dishes[2], induce(dishes)) == "Leek soup 2"
 
 
+def test_all_that_the_template_does_not_explain_is_kept():
+    page = "<body>Skip<div>Banner for all</div><div><p>Story {0}</div></body>"
+    pages = [page.format(i) for i in range(3)]
+    assert [extract(p, induce(pages)) for p in pages] == ["Story 0", "Story 1", "Story 2"]
+    sections = ["<main>" + "".join(f"<section><p>Part {i} {k}</section>" for k in range(i)) + "</main>" for i in (1, 2, 3)]
+    assert extract(sections[2], induce(sections)) == "Part 3 0\nPart 3 1\nPart 3 2"
+    wrapper = induce(["<div class=text><p>One</div>", "<div class=text><p>Two</div>"])
+    assert extract("<div class=text><p>Three</div><div class=more><p>Four</div>", wrapper) == "Three\nFour"
+
+
 def _counts(text: str | None) -> tuple[int, ...]:
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     lines = [line for line in (text or "").split("\n") if line.strip(" \t\r\x0b\x0c")]
