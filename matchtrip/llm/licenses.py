@@ -23,21 +23,27 @@ from matchtrip.llm.tables import map_rows, read
 
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
-#: Label, keyword that every statement holds, and the licence's names as patterns over words.
+#: Label, keyword that each of the names holds, and the licence's names as patterns over words.
 LICENSES = (
     ("agpl-3", "affero", ("gnu affero general public license(?: version)? v?3",)),
-    ("gpl-3", "general public", ("gnu general public license(?: version)? v?3", "gpl v?3")),
-    ("gpl-2", "general public", ("gnu general public license(?: version)? v?2", "gpl v?2")),
-    ("lgpl-3", "lesser", ("gnu lesser general public license(?: version)? v?3", "lgpl v?3")),
-    ("lgpl-2.1", "lesser", ("gnu lesser general public license(?: version)? v?2 1", "lgpl v?2 1")),
+    ("gpl-3", "general public", ("gnu general public license(?: version)? v?3",)),
+    ("gpl-3", "gpl", ("gpl v?3",)),
+    ("gpl-2", "general public", ("gnu general public license(?: version)? v?2",)),
+    ("gpl-2", "gpl", ("gpl v?2",)),
+    ("lgpl-3", "lesser", ("gnu lesser general public license(?: version)? v?3",)),
+    ("lgpl-3", "lgpl", ("lgpl v?3",)),
+    ("lgpl-2.1", "lesser", ("gnu lesser general public license(?: version)? v?2 1",)),
+    ("lgpl-2.1", "lgpl", ("lgpl v?2 1",)),
     ("gfdl-1.3", "documentation", ("gnu free documentation license(?: version)? 1 3",)),
     ("apache-2", "apache", ("apache license(?: version)? 2(?: 0)?", "apache 2 0 license", "apache 2")),
     ("apache-1.1", "apache", ("apache(?: software)? license(?: version)? 1 1",)),
-    ("mit", "mit", ("mit license", "mit licence", "expat license")),
+    ("mit", "mit", ("mit license", "mit licence")),
+    ("mit", "expat", ("expat license",)),
     ("bsd-2-clause", "bsd", ("bsd 2 clause license", "bsd 2 clause", "simplified bsd license")),
     ("bsd-3-clause", "bsd", ("bsd 3 clause license", "bsd 3 clause", "new bsd license", "modified bsd license")),
     ("bsd-4-clause", "bsd", ("bsd 4 clause license", "bsd 4 clause", "original bsd license")),
-    ("0bsd", "bsd", ("zero clause bsd license", "0bsd")),
+    ("0bsd", "bsd", ("zero clause bsd license",)),
+    ("0bsd", "0bsd", ("0bsd",)),
     ("isc", "isc", ("isc license", "isc licence")),
     ("mpl-2", "mozilla", ("mozilla public license(?: version)? v?2(?: 0)?",)),
     ("mpl-1.1", "mozilla", ("mozilla public license(?: version)? v?1 1",)),
@@ -60,9 +66,10 @@ LICENSES = (
     ("cc-by-nc-nd", "nd", ("cc by nc nd(?: [1-4] 0)?",)),
     ("cc-by-nc-sa", "sa", ("cc by nc sa(?: [1-4] 0)?",)),
     ("cc-by-nd", "nd", ("cc by nd(?: [1-4] 0)?",)),
-    ("cc-by-sa", "sa", ("cc by sa(?: [1-4] 0)?", "creative commons attribution share ?alike(?: [1-4] 0)?")),
+    ("cc-by-sa", "sa", ("cc by sa(?: [1-4] 0)?",)),
+    ("cc-by-sa", "attribution", ("creative commons attribution share ?alike(?: [1-4] 0)?",)),
     ("cc-by-nc", "nc", ("cc by nc(?: [1-4] 0)?",)),
-    ("cc-by-nc", "noncommercial", ("creative commons attribution non ?commercial(?: [1-4] 0)?",)),
+    ("cc-by-nc", "attribution", ("creative commons attribution non ?commercial(?: [1-4] 0)?",)),
     ("cc-by", "cc by", ("cc by [1-4] 0",)),
     ("cc-by", "creative", ("creative commons attribution [1-4] 0",)),
 )

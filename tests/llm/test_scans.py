@@ -6,7 +6,7 @@ import re
 import zlib
 from collections import Counter
 
-from matchtrip.llm.licenses import find_licenses, scan_licenses, words_of
+from matchtrip.llm.licenses import LICENSES, find_licenses, scan_licenses, words_of
 from matchtrip.llm.main_text import extract, extract_main_text, induce
 from matchtrip.llm.quality import score_quality
 from matchtrip.llm.secrets import BASE62, find_secrets, joined, scan_secrets
@@ -38,6 +38,15 @@ def test_licences_and_suppression(make_docs):
     assert sorted((r.n_words, r.labels, r.n_base) for r in rows) == [(0, "", 0), (6, "gpl-3", 0)]
 
 
+def test_every_licence_name_is_found_on_its_own():
+    for label, _, names in LICENSES:
+        for name in names:
+            for optional in ("", r"\1\2"):  # without and with the parts that may be left out
+                text = re.sub(r"\(\?:([^)]*)\)\?|(.)\?", optional, name).replace("[1-4]", "4")
+                phrases, stated = find_licenses(words_of(text))
+                assert label in {d.label for d in phrases + stated}, text
+
+
 def test_licences_stated_very_often():
     phrases, stated = find_licenses(words_of("under the MIT license, " * 20_000))
     assert [d.first for d in phrases] == list(range(0, 80_000, 4))
