@@ -1,21 +1,22 @@
 """Near-duplicate documents by a multi-index Hamming join of MinHash signatures.
 
 Each document's set of word shingles gets a signature of ``SIZE`` minimum hashes
-of 16 bits.  The signature is split into chunks.  If two signatures differ in at
-most ``MAX_DISTANCE`` places, then by the pigeonhole principle they differ in at
-most ``CHUNK_ERRORS`` places of some chunk; a key for each choice of places to
-leave out therefore brings every such pair together.  The documents of a bucket
+of 16 bits.  The signature is split into chunks.  If two signatures differ in fewer
+places than twice the number of chunks, then by the pigeonhole principle they differ
+in at most one place of some chunk; a key for each choice of a place to leave out
+therefore brings every such pair together.  The documents of a bucket
 are compared by their whole signatures, those that come close are gathered, and
 links are confirmed on the full shingle sets.
 
-At a similarity of 0.85 two signatures differ in 7.2 places on average, with a
-standard deviation of 2.5; the limit of 19 is passed by one such pair in 100,000.
+The number of chunks follows from the similarity that links documents: at most one pair
+in 100,000 of just that similarity differs in more places.  At 0.85 this takes 10 chunks
+(up to 19 places of 48), at 0.8 it takes 12 (up to 23).
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -27,24 +28,27 @@ from matchtrip.llm.shingles import min_hashes, mix, shingle_set
 from matchtrip.llm.tables import map_rows, read, saved
 
 SIZE = 48
-CHUNKS = 10
-CHUNK_ERRORS = 1
-MAX_DISTANCE = CHUNKS * (CHUNK_ERRORS + 1) - 1
+#: Share of the pairs at the least similarity that may lie beyond the distance guaranteed.
+MISSED = 1e-5
 BLOCK = 256
 
 
-def _key_places() -> list[np.ndarray]:
+def chunks_for(percent: int) -> int:
+    """The fewest chunks that bring documents together which share ``percent`` per cent."""
+    differ = 1 - percent / 100
+    chances = [comb(SIZE, n) * differ**n * (1 - differ) ** (SIZE - n) for n in range(SIZE + 1)]
+    return next((n for n in range(1, SIZE // 2) if sum(chances[2 * n :]) <= MISSED), SIZE // 2)
+
+
+def _key_places(chunks: int) -> list[np.ndarray]:
     """The places of the signature that make up each key."""
-    out = []
-    for chunk in np.array_split(np.arange(SIZE), CHUNKS):
-        out += [np.array(kept) for kept in combinations(chunk, len(chunk) - CHUNK_ERRORS)]
-    return out
+    return [np.delete(chunk, i) for chunk in np.array_split(np.arange(SIZE), chunks) for i in range(len(chunk))]
 
 
-def chunk_keys(signatures: np.ndarray) -> np.ndarray:
+def chunk_keys(signatures: np.ndarray, chunks: int) -> np.ndarray:
     """All keys of each signature; rows of the result belong to rows of the input."""
     keys = []
-    for i, places in enumerate(_key_places()):
+    for i, places in enumerate(_key_places(chunks)):
         key = np.full(len(signatures), i + 1, dtype=np.uint64)
         for place in places:
             key = mix(key * np.uint64(0x9E3779B97F4A7C15) + signatures[:, place].astype(np.uint64))
@@ -72,9 +76,12 @@ def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
     return map_rows(docs.select("doc_id", "text"), sign, "doc_id long, n_shingles long, digest long, signature binary")
 
 
-def _close(group: pa.Table) -> np.ndarray:
-    signs = np.frombuffer(b"".join(group["signature"].to_pylist()), dtype=np.uint16).reshape(group.num_rows, SIZE)
-    return (signs[:, None, :] != signs[None, :, :]).sum(axis=2) <= MAX_DISTANCE
+def _close(chunks: int):
+    def close(group: pa.Table) -> np.ndarray:
+        signs = np.frombuffer(b"".join(group["signature"].to_pylist()), dtype=np.uint16).reshape(group.num_rows, SIZE)
+        return (signs[:, None, :] != signs[None, :, :]).sum(axis=2) < 2 * chunks
+
+    return close
 
 
 def _similar(shingle_words: int, percent: int):
@@ -121,7 +128,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 85)
     sets = signed.where("n_shingles > 0 and doc_id is not null").groupBy("n_shingles", "digest")
     nodes = saved(sets.agg(F.min("doc_id").alias("id"), F.min("signature").alias("signature")), "nodes")
 
-    close = components(link_members(_buckets(nodes), _close, BLOCK))
+    chunks = chunks_for(percent)
+    close = components(link_members(_buckets(nodes, chunks), _close(chunks), BLOCK))
     gathered = close.union(close.select("component", "component").distinct()).withColumnRenamed("component", "grp")
     texts = docs.select(F.col("doc_id").alias("id"), "text").where("text is not null")
     # The documents gathered have no bound, so they are not to be broadcast at any size.
@@ -137,14 +145,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 85)
     )
 
 
-def _buckets(nodes: DataFrame) -> DataFrame:
+def _buckets(nodes: DataFrame, chunks: int) -> DataFrame:
     """Members of every bucket of two or more, with their signatures."""
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 signs = np.frombuffer(b"".join(batch.column("signature").to_pylist()), dtype=np.uint16)
-                keys = chunk_keys(signs.reshape(batch.num_rows, SIZE))
+                keys = chunk_keys(signs.reshape(batch.num_rows, SIZE), chunks)
                 ids = np.repeat(batch.column("id").to_numpy(), keys.shape[1])
                 yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), pa.array(ids)], ["grp", "id"])
 

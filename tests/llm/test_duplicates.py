@@ -5,6 +5,9 @@ from __future__ import annotations
 import hashlib
 import re
 
+import numpy as np
+
+from corpus_pipeline import without_near_copies
 from matchtrip.llm import near_duplicates
 from matchtrip.llm.exact_duplicates import drop_exact_duplicates, exact_duplicates
 from matchtrip.llm.passages import shared_passages
@@ -69,6 +72,24 @@ def test_near_duplicates_equal_all_pairs(make_docs, monkeypatch):
     assert near_duplicates.keep_one_of_each(docs).columns == docs.columns
 
 
+def test_training_data_keeps_one_of_documents_that_share_four_fifths(spark, make_docs):
+    base = sentence(1, 204)
+    copy = [f"changed{i}" if i in (30, 80, 130, 180) else word for i, word in enumerate(base)]  # 180 of 220 shingles shared
+    docs = make_docs([" ".join(base), " ".join(copy), " ".join(sentence(2, 204))])
+    assert sorted(r.doc_id for r in without_near_copies(spark, docs, "").collect()) == [1, 3]
+    assert near_duplicates.keep_one_of_each(docs).count() == 3
+
+
+def test_signatures_meet_at_the_distance_of_the_similarity():
+    assert [near_duplicates.chunks_for(percent) for percent in (85, 80)] == [10, 12]
+    a = np.zeros(near_duplicates.SIZE, dtype=np.uint16)
+    for seed in range(200):
+        b = a.copy()
+        b[np.random.default_rng(seed).choice(len(b), 23, replace=False)] = 1
+        keys = near_duplicates.chunk_keys(np.stack([a, b]), near_duplicates.chunks_for(80))
+        assert (keys[0] == keys[1]).any()
+
+
 def test_passages_in_the_middle_of_texts_are_found(make_docs):
     passage = sentence(2, 80)
     texts = [" ".join(sentence(i, 100) + passage + sentence(i + 50, 90)) for i in range(3, 6)]
