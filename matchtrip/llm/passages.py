@@ -6,6 +6,8 @@ of the three words from it is the least among ``REACH`` words on both sides.  Wh
 passage stands, it has the same anchors.  Paragraphs that collide in one of ``BANDS``
 bands are joined, links are confirmed by the exact Jaccard similarity of their word
 shingles, and connected paragraphs are one passage, of which the first copy stays.
+Each copy is then compared with the first one word by word, on both sides of the
+paragraph, so that the whole run of words that they share is found.
 
 Two paragraphs at a similarity of 0.8 collide with a probability of 0.95; a passage of 50
 words or more has two anchors or more on average.
@@ -31,6 +33,7 @@ SHINGLE = 5
 BANDS, ROWS = 3, 2
 PERCENT = 80
 BLOCK = 256
+_SHIFTS = sorted(range(-WIDTH // 2 + 2, WIDTH // 2 - 1), key=abs)
 #: Texts are hashed together until they have this many characters.
 CHARACTERS = 50_000
 _SEEDS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -169,7 +172,7 @@ def _similar_pairs(a: pa.Table, b: pa.Table) -> np.ndarray:
 def shared_passages(docs: DataFrame) -> DataFrame:
     """Passages that two or more documents share: one row per document and run of words.
 
-    ``start_word`` and ``end_word`` (exclusive) bound what was found of the passage,
+    ``start_word`` and ``end_word`` (exclusive) bound the run that it shares with the first copy,
     ``first_doc_id`` is the smallest document that has it, and ``kept`` is false for
     the copies to remove.  Texts under ``WIDTH`` words, null texts and rows without a
     ``doc_id`` have no paragraphs; rows of equal ``doc_id`` count as one document.
@@ -182,15 +185,128 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     classes = components(link_members(colliding.join(held, "id"), _similar, BLOCK, _similar_pairs)).withColumnRenamed("id", "digest")
 
     placed = places.join(classes, "digest", "left").select("doc_id", "start", F.coalesce("component", "digest").alias("passage"))
-    owners = placed.groupBy("passage").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
-    owners = owners.where("first_doc_id < last_doc_id").drop("last_doc_id")
-    repeated = placed.join(owners, "passage").withColumn("kept", F.col("doc_id") == F.col("first_doc_id"))
-    # Paragraphs that touch are one run of words.
-    order = Window.partitionBy("doc_id", "kept", "first_doc_id").orderBy("start")
-    begins = F.coalesce(F.col("start") > F.lag("start").over(order) + WIDTH, F.lit(True)).cast("int")
-    runs = repeated.withColumn("begins", begins).withColumn("run", F.sum("begins").over(order))
-    runs = runs.groupBy("doc_id", "kept", "first_doc_id", "run")
-    return runs.agg(F.min("start").alias("start_word"), (F.max("start") + WIDTH).alias("end_word")).drop("run")
+    owners = placed.groupBy("passage").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last_doc_id"))
+    owners = owners.where("first.doc_id < last_doc_id").select("passage", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start"))
+    anchors = F.collect_list(F.struct("start", F.coalesce("first_doc_id", F.lit(0)).alias("first_doc_id"), F.coalesce("first_start", F.lit(-1)).alias("first_start")))
+    held = placed.join(owners, "passage", "left").groupBy("doc_id").agg(anchors.alias("anchors"), F.count("first_start").alias("n"))
+    stretches = saved(_stretches(docs, held.where("n > 0").drop("n")), "stretches")
+    firsts = stretches.where("doc_id = first_doc_id").groupBy("first_doc_id").agg(F.min(F.struct("bounds", "words")).alias("first"))
+    firsts = saved(firsts.select("first_doc_id", F.col("first.bounds").alias("first_bounds"), F.col("first.words").alias("first_words")), "first-copies")
+    found = _extended(stretches.join(firsts, "first_doc_id")).distinct()
+    # Runs that touch are one run of words.
+    order = Window.partitionBy("doc_id", "first_doc_id").orderBy("start_word", "end_word")
+    before = F.max("end_word").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    runs = found.withColumn("begins", F.coalesce(F.col("start_word") > before, F.lit(True)).cast("int"))
+    runs = runs.withColumn("run", F.sum("begins").over(order.rowsBetween(Window.unboundedPreceding, 0))).groupBy("doc_id", "first_doc_id", "run")
+    runs = runs.agg(F.min("start_word").alias("start_word"), F.max("end_word").alias("end_word"))
+    return runs.select("doc_id", (F.col("doc_id") == F.col("first_doc_id")).alias("kept"), "first_doc_id", "start_word", "end_word")
+
+
+def _stretches(docs: DataFrame, held: DataFrame) -> DataFrame:
+    """Per document and first copy: where they match, and the words around that they may share.
+
+    A paragraph that no other document has ends what can be shared: a run that held it
+    with ``REACH`` words before it would have the same anchor in both documents.  So a
+    match lies in the stretch of words between two such paragraphs.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists, out = batch.column("anchors"), []
+            ends, all_anchors = lists.offsets.to_numpy(), [lists.values.field(i).to_numpy() for i in range(3)]
+            for i, (doc_id, text) in enumerate(zip(batch.column("doc_id").to_pylist(), batch.column("text"))):
+                starts, owners, places = (column[ends[i] : ends[i + 1]] for column in all_anchors)
+                order = np.argsort(starts, kind="stable")
+                starts, owners, places = starts[order], owners[order], places[order]
+                words = word_hashes_of([text.as_py()])[0].astype(np.uint32)
+                shared = places >= 0
+                alone = starts[~shared]
+                lows = np.maximum(np.concatenate([[0], alone - REACH]), 0)
+                highs = np.minimum(np.concatenate([alone + WIDTH, [len(words)]]), len(words))
+                stretch = np.searchsorted(alone, starts)
+                for owner in np.unique(owners[shared]):
+                    mine = shared & (owners == owner)
+                    used = np.unique(stretch[mine])
+                    bounds = np.stack([lows[used], np.maximum(highs[used], lows[used])], axis=1).astype(np.int32)
+                    matches = np.stack([starts[mine], places[mine]], axis=1).astype(np.int32)
+                    out.append((doc_id, int(owner), matches.tobytes(), bounds.tobytes(), b"".join(words[a:b].tobytes() for a, b in bounds)))
+            types = [pa.int64()] * 2 + [pa.binary()] * 3
+            columns = [pa.array(column, kind) for column, kind in zip(zip(*out) if out else [()] * 5, types)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "first_doc_id", "matches", "bounds", "words"])
+
+    texts = docs.select("doc_id", "text").where("text is not null").join(held.hint("merge"), "doc_id")
+    return map_rows(texts, cut, "doc_id long, first_doc_id long, matches binary, bounds binary, words binary")
+
+
+def _equal_words(a: np.ndarray, b: np.ndarray) -> int:
+    """How many words are the same from the start on."""
+    n, at, step = min(len(a), len(b)), 0, 32
+    while at < n:
+        differ = a[at : min(at + step, n)] != b[at : min(at + step, n)]
+        if differ.any():
+            return at + int(differ.argmax())
+        at, step = at + step, 2 * step
+    return n
+
+
+def shared_runs(matches: np.ndarray, own: tuple[np.ndarray, np.ndarray], first: tuple[np.ndarray, np.ndarray]) -> list[tuple[int, int, int, int]]:
+    """Bounds in both documents of the runs around matching paragraphs.
+
+    ``own`` and ``first`` are the bounds of a document's stretches and their words.
+    """
+
+    def around(stretches: tuple[np.ndarray, np.ndarray], start: int) -> tuple[np.ndarray, int]:
+        bounds, words = stretches
+        i = max(np.searchsorted(bounds[:, 0], start, "right") - 1, 0)
+        if i and bounds[i - 1, 1] >= start + WIDTH:  # stretches overlap where paragraphs do
+            i -= 1
+        begin = int((bounds[:i, 1] - bounds[:i, 0]).sum())
+        return words[begin : begin + bounds[i, 1] - bounds[i, 0]], start - int(bounds[i, 0])
+
+    out, reached = [], {}
+    for start, place in matches.tolist():
+        if reached.get(start - place, -1) >= start + WIDTH:
+            continue
+        (words, at), (first_words, first_at) = around(own, start), around(first, place)
+        # Similar paragraphs may begin some words apart, and differ at their edges.
+        middle = at + WIDTH // 2
+        for shift in _SHIFTS:
+            other = first_at + WIDTH // 2 + shift
+            if other >= 2 and np.array_equal(words[middle - 2 : middle + 3], first_words[other - 2 : other + 3]):
+                less = _equal_words(words[:middle][::-1], first_words[:other][::-1])
+                more = _equal_words(words[middle:], first_words[other:])
+                own_middle, first_middle = start + WIDTH // 2, place + WIDTH // 2 + shift
+                reached[own_middle - first_middle] = own_middle + more
+                out.append((own_middle - less, own_middle + more, first_middle - less, first_middle + more))
+                break
+        else:
+            out.append((start, start + WIDTH, place, place + WIDTH))
+    return out
+
+
+def _extended(pairs: DataFrame) -> DataFrame:
+    """The shared runs of documents and first copies, a row for each of both."""
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = set()
+            columns = [batch.column(name) for name in ("doc_id", "first_doc_id", "matches", "bounds", "words", "first_bounds", "first_words")]
+            for doc_id, first_id, *packed in zip(*columns):
+                doc_id, first_id = doc_id.as_py(), first_id.as_py()
+                matches, bounds, words, first_bounds, first_words = (
+                    np.frombuffer(value.as_buffer(), dtype=kind) for value, kind in zip(packed, (np.int32, np.int32, np.uint32, np.int32, np.uint32))
+                )
+                matches = matches.reshape(-1, 2)
+                if doc_id == first_id:  # the first copy's run comes from the others; these are repeats in one document
+                    found.update((doc_id, first_id, start, start + WIDTH) for start, place in matches.tolist() if start != place)
+                    continue
+                for start, end, first_start, first_end in shared_runs(matches, (bounds.reshape(-1, 2), words), (first_bounds.reshape(-1, 2), first_words)):
+                    found |= {(doc_id, first_id, start, end), (first_id, first_id, first_start, first_end)}
+            types = [pa.int64()] * 2 + [pa.int32()] * 2
+            out = [pa.array(column, kind) for column, kind in zip(zip(*found) if found else [()] * 4, types)]
+            yield pa.RecordBatch.from_arrays(out, ["doc_id", "first_doc_id", "start_word", "end_word"])
+
+    return map_rows(pairs, extend, "doc_id long, first_doc_id long, start_word int, end_word int")
 
 
 def documents_shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,3 +98,18 @@ def test_passages_in_the_middle_of_texts_are_found(make_docs):
     assert {r.doc_id for r in rows} == {1, 2, 3} and {r.first_doc_id for r in rows} == {1}
     assert all(95 <= r.start_word and r.end_word <= 185 for r in rows)
     assert {r.doc_id for r in rows if r.kept} == {1}
+
+
+def test_passages_are_found_from_their_first_word_to_their_last(make_docs):
+    texts, want = [], {}
+    for i, size in enumerate([51, 60, 80, 150, 400] * 4):
+        passage = [f"p{i}x{k}" for k in range(size)]
+        for copy in range(3):
+            before = [f"b{i}x{copy}x{k}" for k in range(40 * copy + i)]
+            texts.append(" ".join(before + passage + [f"a{i}x{copy}x{k}" for k in range(70 - 30 * copy)]))
+            want[len(texts)] = (len(before), len(before) + size)
+    found: dict[int, set[tuple[int, int]]] = {}
+    for r in shared_passages(make_docs(texts)).collect():
+        found.setdefault(r.doc_id, set()).add((r.start_word, r.end_word))
+    assert found == {i: {want[i]} for i in found}
+    assert len(found) >= 54  # a passage of few words may hold no anchor
