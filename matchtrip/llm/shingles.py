@@ -37,20 +37,29 @@ def word_hashes(text: str) -> np.ndarray:
     return word_hashes_of([text])[0]
 
 
-def word_hashes_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """One hash per word of all texts, in order, and the number of words in each text."""
-    encoded = [(text or "").encode("utf-8", "surrogatepass") for text in texts]
-    raw = np.frombuffer(b" ".join(encoded), dtype=np.uint8)
-    inside = ~((raw == 32) | ((raw >= 9) & (raw <= 13)))
+def hashed_runs(raw: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A hash for each run of bytes that are ``inside``, with the places where the runs start and end.
+
+    A-Z count as a-z, so equal words have equal hashes in either case.
+    """
     edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
-        return np.zeros(0, dtype=np.uint64), np.zeros(len(texts), dtype=np.int64)
-    counts = np.diff(np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in encoded)])))
+        return np.zeros(0, dtype=np.uint64), starts, ends
     low = (raw + np.where((raw >= 65) & (raw <= 90), 32, 0).astype(np.uint8)).astype(np.uint64)
     up, down = _powers_up_to(len(raw))
     sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum((low + np.uint64(1)) * up, dtype=np.uint64)])
-    return mix((sums[ends] - sums[starts]) * down[starts]), counts
+    return mix((sums[ends] - sums[starts]) * down[starts]), starts, ends
+
+
+def word_hashes_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """One hash per word of all texts, in order, and the number of words in each text."""
+    encoded = [(text or "").encode("utf-8", "surrogatepass") for text in texts]
+    raw = np.frombuffer(b" ".join(encoded), dtype=np.uint8)
+    hashes, starts, _ = hashed_runs(raw, ~((raw == 32) | ((raw >= 9) & (raw <= 13))))
+    if not len(starts):
+        return hashes, np.zeros(len(texts), dtype=np.int64)
+    return hashes, np.diff(np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in encoded)])))
 
 
 def shingle_set(text: str | None, size: int = 5) -> np.ndarray:
