@@ -35,7 +35,7 @@ BEST = 2000
 #: Size of the bit map of frequent groups, as a power of two: 8 MB.
 MAP_BITS = 26
 #: Occurrences, or bytes of text, that are worked on at once.
-CHUNK = 1 << 21
+CHUNK = 1 << 19
 _PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _PIECE_END = re.compile(b"[" + re.escape(_PIECE_ENDS) + b"]")
 _KIND = np.zeros(256, dtype=np.uint8)
