@@ -33,6 +33,8 @@ GOOD = 0.3
 #: Documents that are compared with all examples at once.
 BLOCK = 512
 WORD_TERMS, KINDS = 512, 16
+#: Weight of words that repeat the one before, against other terms.
+REPEATED = 2
 PATTERN_TERMS = KINDS**3
 
 
@@ -63,7 +65,9 @@ def terms(text: str | None) -> np.ndarray:
         return np.zeros(len(counts), dtype=np.float32)
     counts[PATTERN_TERMS:-1] = np.bincount((words >> np.uint64(40)).astype(np.int64) % WORD_TERMS, minlength=WORD_TERMS)
     counts[-1] = (words[1:] == words[:-1]).sum()
-    return np.sqrt(1000 / len(raw) * counts).astype(np.float32)
+    found = np.sqrt(1000 / len(raw) * counts).astype(np.float32)
+    found[-1] *= REPEATED
+    return found
 
 
 @dataclass(frozen=True)
