@@ -36,6 +36,8 @@ BEST = 2000
 MAP_BITS = 26
 #: Occurrences, or bytes of text, that are worked on at once.
 CHUNK = 1 << 19
+#: Rows of the relation that are worked on at once.
+ROWS = 1000
 _PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _PIECE_END = re.compile(b"[" + re.escape(_PIECE_ENDS) + b"]")
 _KIND = np.zeros(256, dtype=np.uint8)
@@ -63,32 +65,41 @@ def _words(raw: bytes, lang: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.insert(hashes, np.flatnonzero(np.diff(piece, append=-1)) + 1, 0), starts, ends
 
 
+def _counted(lang: str, blocks: list[bytes]) -> pa.RecordBatch:
+    raw = b"\n".join(blocks).lower()
+    ids, starts, ends = _words(raw, lang)
+    found, first, counts = np.unique(ids[ids != 0], return_index=True, return_counts=True)
+    words = [raw[a:b].decode() for a, b in zip(starts[first].tolist(), ends[first].tolist())]
+    columns = [pa.array([lang] * len(words), pa.string()), pa.array(found.view(np.int64)), pa.array(words, pa.string()), pa.array(counts)]
+    return pa.RecordBatch.from_arrays(columns, ["lang", "id", "word", "n"])
+
+
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each word of some texts with its id and count."""
+    waiting: dict[str, list[bytes]] = {}
+    sizes: dict[str, int] = {}
     for batch in batches:
-        texts: dict[str, list[bytes]] = {}
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
             for block in _blocks(text.as_py()):
-                texts.setdefault(lang, []).append(block)
-        for lang, blocks in texts.items():
-            while blocks:
-                size, part = 0, []
-                while blocks and size < CHUNK:
-                    part.append(blocks.pop())
-                    size += len(part[-1])
-                raw = b"\n".join(part).lower()
-                ids, starts, ends = _words(raw, lang)
-                found, first, counts = np.unique(ids[ids != 0], return_index=True, return_counts=True)
-                words = [raw[a:b].decode() for a, b in zip(starts[first].tolist(), ends[first].tolist())]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(words), pa.string()), pa.array(found.view(np.int64)), pa.array(words, pa.string()), pa.array(counts)],
-                    ["lang", "id", "word", "n"],
-                )
+                waiting.setdefault(lang, []).append(block)
+                sizes[lang] = sizes.get(lang, 0) + len(block)
+                if sizes[lang] >= 4 * CHUNK:
+                    yield _counted(lang, waiting.pop(lang))
+                    del sizes[lang]
+    for lang, blocks in waiting.items():
+        yield _counted(lang, blocks)
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, few at a time, since rows made from texts are long."""
+    for batch in batches:
+        for start in range(0, len(batch), ROWS):
+            yield batch.slice(start, ROWS)
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The relation of single words."""
-    for batch in batches:
+    for batch in _slices(batches):
         rows = []
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
             rows.append(b"".join(_words(block, lang)[0].tobytes() for block in _blocks(text.as_py())))
@@ -134,7 +145,7 @@ def _group_counts(occurrences: DataFrame, frequent: np.ndarray, least: int) -> D
     """The frequent phrases that are longer by a word: ``left`` and ``right`` part, ``id`` and ``n``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             ids, _ = _ids_of(batch)
             for start in range(0, len(ids) - 1, CHUNK):
                 _, left, right = _joined(ids[start : start + CHUNK + 1], frequent)
@@ -156,14 +167,14 @@ def _extended(occurrences: DataFrame, frequent: np.ndarray, longer: np.ndarray)
     """The relation of phrases that are longer by a word, of the frequent groups only."""
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             ids, offsets = _ids_of(batch)
             out = np.zeros(len(ids), dtype=np.uint64)
             for start in range(0, len(ids) - 1, CHUNK):
                 at, left, right = _joined(ids[start : start + CHUNK + 1], frequent)
                 joined = phrase_ids(left, right)
                 out[start + at] = np.where(_in_map(joined, longer), joined, np.uint64(0))
-            rows = pa.Array.from_buffers(pa.large_binary(), len(batch), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(out.tobytes())])
+            rows = pa.Array.from_buffers(pa.large_binary(), len(batch), [None, pa.py_buffer(offsets), pa.py_buffer(out)])
             yield pa.RecordBatch.from_arrays([rows.cast(pa.binary())], ["phrases"])
 
     return map_rows(occurrences, extend, "phrases binary")
