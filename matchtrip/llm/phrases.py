@@ -38,6 +38,8 @@ MAP_BITS = 26
 CHUNK = 1 << 19
 #: Rows of the relation that are worked on at once.
 ROWS = 1000
+#: Long rows are written and read in groups of 8 MB, which a task holds in memory.
+ROW_GROUPS = {"parquet.block.size": 8 << 20}
 _PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _PIECE_END = re.compile(b"[" + re.escape(_PIECE_ENDS) + b"]")
 _KIND = np.zeros(256, dtype=np.uint8)
@@ -211,14 +213,14 @@ def collocations(docs: DataFrame, least: int = MIN_COUNT, most_words: int = MAX_
     known = vocabulary.where(F.col("n") >= least)
     known = known.select("lang", "id", F.array("word").alias("words"), F.array("n").alias("heads"), F.array("n").alias("tails"))
 
-    occurrences = saved(map_rows(texts, _occurrences, "phrases binary"), "occurrences")
+    occurrences = saved(map_rows(texts, _occurrences, "phrases binary"), "occurrences", **ROW_GROUPS)
     frequent, found = _frequent_map(known), []
     for size in range(2, most_words + 1):
         known = saved(_named(_group_counts(occurrences, frequent, least), known), "phrases")
         found.append(known)
         if size < most_words:
             longer = _frequent_map(known)
-            occurrences, frequent = saved(_extended(occurrences, frequent, longer), "occurrences"), longer
+            occurrences, frequent = saved(_extended(occurrences, frequent, longer), "occurrences", **ROW_GROUPS), longer
     phrases = reduce(DataFrame.union, found)
     parts = phrases.select(F.explode(F.array("left", "right")).alias("id"), "n").distinct()
     return _best(phrases.join(parts, ["id", "n"], "left_anti").join(totals, "lang"), best)

@@ -15,14 +15,15 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, **options) -> DataFrame:
     """Write ``df`` below the shared work folder and read it back.
 
     What follows no longer depends on the executors that computed it, and a
-    value such as a row number stays the same however often it is read.
+    value such as a row number stays the same however often it is read.  ``options``
+    are those of the Parquet writer.
     """
     path = fresh_path(df.sparkSession, "llm", name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
