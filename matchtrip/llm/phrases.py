@@ -1,7 +1,7 @@
 """Phrases whose words stand together far more often than chance, by set-oriented mining.
 
 The relation of occurrences is kept in order of text, piece and position: one row a
-document, with the id of the phrase that starts at each of its words, or 0.  One round
+document, with the id of the phrase that starts at each of its words, and 0 where none does.  One round
 makes phrases longer by a word:
 
 * merge-join the relation with itself on adjacent positions, since two phrases of k words
@@ -176,7 +176,10 @@ def _extended(occurrences: DataFrame, frequent: np.ndarray, longer: np.ndarray)
                 at, left, right = _joined(ids[start : start + CHUNK + 1], frequent)
                 joined = phrase_ids(left, right)
                 out[start + at] = np.where(_in_map(joined, longer), joined, np.uint64(0))
-            rows = pa.Array.from_buffers(pa.large_binary(), len(batch), [None, pa.py_buffer(offsets), pa.py_buffer(out)])
+            kept = out != 0
+            kept[1:] |= out[:-1] != 0  # one 0 is enough to part two phrases
+            ends = np.concatenate([[0], np.cumsum(kept)])[offsets // 8] * 8
+            rows = pa.Array.from_buffers(pa.large_binary(), len(batch), [None, pa.py_buffer(ends), pa.py_buffer(out[kept])])
             yield pa.RecordBatch.from_arrays([rows.cast(pa.binary())], ["phrases"])
 
     return map_rows(occurrences, extend, "phrases binary")
