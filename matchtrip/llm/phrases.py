@@ -67,29 +67,24 @@ def _words(raw: bytes, lang: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.insert(hashes, np.flatnonzero(np.diff(piece, append=-1)) + 1, 0), starts, ends
 
 
-def _counted(lang: str, blocks: list[bytes]) -> pa.RecordBatch:
-    raw = b"\n".join(blocks).lower()
-    ids, starts, ends = _words(raw, lang)
-    found, first, counts = np.unique(ids[ids != 0], return_index=True, return_counts=True)
-    words = [raw[a:b].decode() for a, b in zip(starts[first].tolist(), ends[first].tolist())]
-    columns = [pa.array([lang] * len(words), pa.string()), pa.array(found.view(np.int64)), pa.array(words, pa.string()), pa.array(counts)]
-    return pa.RecordBatch.from_arrays(columns, ["lang", "id", "word", "n"])
-
-
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each word of some texts with its id and count."""
-    waiting: dict[str, list[bytes]] = {}
-    sizes: dict[str, int] = {}
+    """The id of each word of some texts with its count."""
+    waiting, size = [], 0
     for batch in batches:
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
             for block in _blocks(text.as_py()):
-                waiting.setdefault(lang, []).append(block)
-                sizes[lang] = sizes.get(lang, 0) + len(block)
-                if sizes[lang] >= 4 * CHUNK:
-                    yield _counted(lang, waiting.pop(lang))
-                    del sizes[lang]
-    for lang, blocks in waiting.items():
-        yield _counted(lang, blocks)
+                waiting.append(_words(block, lang)[0])
+                size += len(waiting[-1])
+                if size >= CHUNK:
+                    yield _counted(np.concatenate(waiting))
+                    waiting, size = [], 0
+    if waiting:
+        yield _counted(np.concatenate(waiting))
+
+
+def _counted(ids: np.ndarray) -> pa.RecordBatch:
+    found, counts = np.unique(ids[ids != 0], return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["id", "n"])
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,13 +94,43 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, ROWS)
 
 
-def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The relation of single words."""
-    for batch in _slices(batches):
-        rows = []
-        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
-            rows.append(b"".join(_words(block, lang)[0].tobytes() for block in _blocks(text.as_py())))
-        yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["phrases"])
+def _on_first_row(n_rows: int, columns: dict[str, pa.Array]) -> pa.Array:
+    """All values as a list of structs in the first of ``n_rows``; the other lists are empty."""
+    values = pa.StructArray.from_arrays(list(columns.values()), list(columns))
+    return pa.ListArray.from_arrays(pa.array([0] + [len(values)] * n_rows, pa.int32()), values)
+
+
+def _occurrences(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """The relation of single words, with the language and number of words of each text.
+
+    ``made_of`` lists the frequent words of some rows with their ids.
+    """
+
+    def relate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            rows, sizes, names = [], [], {}
+            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
+                blocks = []
+                for raw in _blocks(text.as_py()):
+                    ids, starts, ends = _words(raw, lang)
+                    blocks.append(ids)
+                    words, first = np.unique(ids[ids != 0], return_index=True)
+                    known = _in_map(words, frequent)
+                    for word, at in zip(words[known].tolist(), first[known].tolist()):
+                        if word not in names:
+                            names[word] = raw[starts[at] : ends[at]].lower().decode(), lang
+                rows.append(b"".join(ids.tobytes() for ids in blocks))
+                sizes.append(sum(np.count_nonzero(ids) for ids in blocks))
+            made_of = {
+                "id": pa.array(np.array(list(names), dtype=np.uint64).view(np.int64)),
+                "word": pa.array([word for word, _ in names.values()], pa.string()), "lang": pa.array([lang for _, lang in names.values()], pa.string()),
+            }
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(rows, pa.binary()), batch.column("lang"), pa.array(sizes, pa.int64()), _on_first_row(len(rows), made_of)],
+                ["phrases", "lang", "n_words", "made_of"],
+            )
+
+    return map_rows(texts, relate, "phrases binary, lang string, n_words long, made_of array<struct<id: long, word: string, lang: string>>")
 
 
 def phrase_ids(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -143,46 +168,49 @@ def _ids_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(column.buffers()[2], dtype=np.uint64)[offsets[0] // 8 : offsets[-1] // 8], offsets - offsets[0]
 
 
-def _group_counts(occurrences: DataFrame, frequent: np.ndarray, least: int) -> DataFrame:
-    """The frequent phrases that are longer by a word: ``left`` and ``right`` part, ``id`` and ``n``."""
+def _group_counts(occurrences: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """``id`` and count ``n`` of the phrases that are longer by a word."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
             ids, _ = _ids_of(batch)
             for start in range(0, len(ids) - 1, CHUNK):
                 _, left, right = _joined(ids[start : start + CHUNK + 1], frequent)
-                _, first, counts = np.unique(phrase_ids(left, right), return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(left[first].view(np.int64)), pa.array(right[first].view(np.int64)), pa.array(counts)], ["left", "right", "n"]
-                )
-
-    def with_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            left, right = (batch.column(c).to_numpy().view(np.uint64) for c in ("left", "right"))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(phrase_ids(left, right).view(np.int64))], [*batch.schema.names, "id"])
+                yield _counted(phrase_ids(left, right))
 
-    counted = map_rows(occurrences, count, "left long, right long, n long").groupBy("left", "right").agg(F.sum("n").alias("n"))
-    return map_rows(counted.where(F.col("n") >= least), with_id, "left long, right long, n long, id long")
+    return map_rows(occurrences.select("phrases"), count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
 def _extended(occurrences: DataFrame, frequent: np.ndarray, longer: np.ndarray) -> DataFrame:
-    """The relation of phrases that are longer by a word, of the frequent groups only."""
+    """The relation of phrases that are longer by a word, of the frequent groups only.
+
+    ``made_of`` lists the phrases of some rows with the two phrases that make them.
+    """
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
             ids, offsets = _ids_of(batch)
-            out = np.zeros(len(ids), dtype=np.uint64)
+            out, found = np.zeros(len(ids), dtype=np.uint64), [np.zeros((3, 0), dtype=np.uint64)]
             for start in range(0, len(ids) - 1, CHUNK):
                 at, left, right = _joined(ids[start : start + CHUNK + 1], frequent)
                 joined = phrase_ids(left, right)
-                out[start + at] = np.where(_in_map(joined, longer), joined, np.uint64(0))
+                known = _in_map(joined, longer)
+                out[start + at[known]] = joined[known]
+                found.append(np.stack([joined, left, right])[:, known])
             kept = out != 0
             kept[1:] |= out[:-1] != 0  # one 0 is enough to part two phrases
             ends = np.concatenate([[0], np.cumsum(kept)])[offsets // 8] * 8
             rows = pa.Array.from_buffers(pa.large_binary(), len(batch), [None, pa.py_buffer(ends), pa.py_buffer(out[kept])])
-            yield pa.RecordBatch.from_arrays([rows.cast(pa.binary())], ["phrases"])
+            parts = np.concatenate(found, axis=1)
+            parts = parts[:, np.unique(parts[0], return_index=True)[1]].view(np.int64)
+            made_of = {name: pa.array(values) for name, values in zip(("id", "left", "right"), parts)}
+            yield pa.RecordBatch.from_arrays([rows.cast(pa.binary()), _on_first_row(len(batch), made_of)], ["phrases", "made_of"])
+
+    return map_rows(occurrences.select("phrases"), extend, "phrases binary, made_of array<struct<id: long, left: long, right: long>>")
+
 
-    return map_rows(occurrences, extend, "phrases binary")
+def _parts(occurrences: DataFrame) -> DataFrame:
+    return occurrences.select(F.explode("made_of").alias("part")).select("part.*").distinct()
 
 
 def _named(groups: DataFrame, shorter: DataFrame) -> DataFrame:
@@ -210,20 +238,21 @@ def collocations(docs: DataFrame, least: int = MIN_COUNT, most_words: int = MAX_
     an empty table gives no phrases.  Texts of any length are read in blocks.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
-    vocabulary = map_rows(texts, _word_counts, "lang string, id long, word string, n long")
-    vocabulary = saved(vocabulary.groupBy("lang", "id", "word").agg(F.sum("n").alias("n")), "vocabulary")
-    totals = vocabulary.groupBy("lang").agg(F.sum("n").alias("total"))
-    known = vocabulary.where(F.col("n") >= least)
+    counts = map_rows(texts, _word_counts, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    counts = saved(counts.where(F.col("n") >= least), "phrase-counts")
+    frequent = _frequent_map(counts)
+    occurrences = saved(_occurrences(texts, frequent), "occurrences", **ROW_GROUPS)
+    totals = occurrences.groupBy("lang").agg(F.sum("n_words").alias("total"))
+    known = counts.join(_parts(occurrences), "id")
     known = known.select("lang", "id", F.array("word").alias("words"), F.array("n").alias("heads"), F.array("n").alias("tails"))
 
-    occurrences = saved(map_rows(texts, _occurrences, "phrases binary"), "occurrences", **ROW_GROUPS)
-    frequent, found = _frequent_map(known), []
-    for size in range(2, most_words + 1):
-        known = saved(_named(_group_counts(occurrences, frequent, least), known), "phrases")
+    found = []
+    for _ in range(2, most_words + 1):
+        counts = saved(_group_counts(occurrences, frequent).where(F.col("n") >= least), "phrase-counts")
+        longer = _frequent_map(counts)
+        occurrences, frequent = saved(_extended(occurrences, frequent, longer), "occurrences", **ROW_GROUPS), longer
+        known = saved(_named(counts.join(_parts(occurrences), "id"), known), "phrases")
         found.append(known)
-        if size < most_words:
-            longer = _frequent_map(known)
-            occurrences, frequent = saved(_extended(occurrences, frequent, longer), "occurrences", **ROW_GROUPS), longer
     phrases = reduce(DataFrame.union, found)
     parts = phrases.select(F.explode(F.array("left", "right")).alias("id"), "n").distinct()
     return _best(phrases.join(parts, ["id", "n"], "left_anti").join(totals, "lang"), best)
