@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchtrip.plans import extract, flight_pages, grids, itinerary, models, prepare, quality, reports, sketches
+from matchtrip.plans import extract, flight_pages, grids, itinerary, models, planning, prepare, quality, reports, sketches
 from matchtrip.plans.data import TripData
 from matchtrip.session import fresh_path, output_path, source_name
 from matchtrip.sources import writers
@@ -196,6 +196,29 @@ def cheapest_itinerary_per_match(spark: SparkSession, data_dir: str) -> DataFram
     return reports.cheapest_itinerary_per_match(d.rental_windows, d.hotel_windows)
 
 
+def cheapest_cities_by_weekday_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match cities ranked by the mean cost of trips that start from Monday to Thursday."""
+    d = _data(spark, data_dir).store_trips()
+    return reports.cheapest_cities_by_weekday_trip(d.rental_windows, d.hotel_windows)
+
+
+def two_match_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of matches that one return fare and one stay take in, with the cheapest such trip."""
+    d = _data(spark, data_dir).store_trips()
+    return planning.two_match_trips(d.trips, d.priced, reports.rental_summary(d.rentals), reports.hotel_summary(d.hotels))
+
+
+def trip_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every match with the rows found at each stage of trip planning and the first gap."""
+    d = _data(spark, data_dir).store_trips()
+    return planning.trip_coverage(d.matches, d.tickets, d.inbound, d.outbound, d.trips, d.rental_windows, d.hotel_windows)
+
+
+def kickoff_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes of kick-off times between snapshots."""
+    return planning.kickoff_changes(RawTables(spark, data_dir).match_snapshots)
+
+
 # ------------------------------------------------------------ one-way fares
 
 
@@ -326,6 +349,14 @@ def route_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return grids.route_grid(RawTables(spark, data_dir).routes)
 
 
+def pending_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned flight and lodging searches that have brought no row yet."""
+    raw = RawTables(spark, data_dir)
+    return planning.pending_searches(
+        grids.route_grid(raw.routes), grids.stay_grid(raw.search_cities), raw.fares, raw.hotel_offers, raw.rental_listings
+    )
+
+
 def approx_fare_quantiles_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_fare_quantiles_by_route(RawTables(spark, data_dir).fares)
 

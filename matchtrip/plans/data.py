@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from matchtrip.plans import itinerary, prepare, reports
+from matchtrip.session import written
 from matchtrip.sources.tables import RawTables
 
 
@@ -61,6 +62,13 @@ class TripData:
     def trips(self) -> DataFrame:
         return itinerary.pair_legs(self.inbound, self.outbound)
 
+    def store_trips(self) -> TripData:
+        """Write the legs and round trips, for jobs that read them more than once."""
+        self.inbound = written(self.inbound, "inbound_legs")
+        self.outbound = written(self.outbound, "outbound_legs")
+        self.trips = written(self.trips, "round_trips")
+        return self
+
     @cached_property
     def rental_itineraries(self) -> DataFrame:
         return itinerary.rental_itineraries(self.trips, self.rentals)

@@ -318,6 +318,14 @@ def priced_rentals(complete: DataFrame) -> DataFrame:
     return complete.withColumn("price", last_dollar_amount("price")).na.drop()
 
 
+def rental_stay_dates() -> list[Column]:
+    """Check-in and check-out date of a raw rental row; any text after the check-out is cut off."""
+    return [
+        parse_date(F.trim("checkin_date"), "yyyy-MM-dd").alias("checkin_date"),
+        parse_date(F.trim(F.substring_index("checkout_date", " ", 1)), "yyyy-MM-dd").alias("checkout_date"),
+    ]
+
+
 def prepare_rentals(listings: DataFrame) -> DataFrame:
     """Cleaned rentals table (schema ``sources.schemas.RENTALS``).
 
@@ -327,7 +335,6 @@ def prepare_rentals(listings: DataFrame) -> DataFrame:
     priced = priced_rentals(complete_rentals(listings))
     cleaned = priced.select(
         "listing", "desc", "price", norm("city").alias("city"), "country", "info_date",
-        parse_date(F.trim("checkin_date"), "yyyy-MM-dd").alias("checkin_date"),
-        parse_date(F.trim(F.substring_index("checkout_date", " ", 1)), "yyyy-MM-dd").alias("checkout_date"),
+        *rental_stay_dates(),
     )
     return content_ids(cleaned, "unique_id").select(*RENTAL_COLUMNS)

@@ -10,7 +10,7 @@ equal those over the full itinerary rows (money is summed in exact cents).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchtrip.functions.money import cents, mean_from_parts, mean_price
@@ -302,6 +302,14 @@ def cheapest_cities_by_total(rental_windows: DataFrame, k: int = 10) -> DataFram
     return top_k_cheapest(_total_parts(rental_windows), "city", mean, "avg_total_price", k)
 
 
+def cheapest_cities_by_weekday_trip(rental_windows: DataFrame, hotel_windows: DataFrame, days=CHECKIN_DAYS) -> DataFrame:
+    """All match cities by the mean total cost of trips, of both kinds, whose stay starts on one of ``days``."""
+    rows = _total_parts(rental_windows).unionByName(_total_parts(hotel_windows)).where(F.date_format("check_in_date", "EEEE").isin(*days))
+    means = rows.groupBy("city").agg(mean_from_parts(F.sum("total_cents"), F.sum("total_n")).alias("avg_total_price"))
+    order = Window.orderBy(F.col("avg_total_price").asc_nulls_last(), "city")  # a row per city
+    return means.select(F.row_number().over(order).alias("rank"), "city", "avg_total_price").orderBy("rank")
+
+
 def cost_by_stay_length(rental_windows: DataFrame, hotel_windows: DataFrame) -> DataFrame:
     """Mean total trip cost by days from flight arrival to check-out, both kinds pooled."""
     cols = ["days_after_arrival", "total_cents", "total_n"]

@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 # Folder chosen by this library when the session names none (local runs).
@@ -56,6 +56,14 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return output_path(spark, *parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex[:12]}")
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table of its own below the work folder, for results that several parts of a
+    job read: they are computed once and survive the loss of an executor."""
+    path = fresh_path(df.sparkSession, "work", name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED_KEY = "matchtrip.python.shipped"
 
 
