@@ -374,6 +374,11 @@ def fare_trend_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.fare_trend_classifier(RawTables(spark, data_dir).fares)
 
 
+def fare_buy_or_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each observed fare is to fall before its flight departs."""
+    return models.fare_buy_or_wait(RawTables(spark, data_dir).fares)
+
+
 def export_flight_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the fare rows as per-search CSV files and return what was written."""
     path = output_path(spark, "exports", source_name("flight_searches", data_dir))

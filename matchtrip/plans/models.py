@@ -11,10 +11,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchtrip.functions.fares import primary_airline
@@ -91,3 +92,53 @@ def fare_trend_classifier(fares: DataFrame, cutoff: dt.date = CUTOFF, seed: int
     back = IndexToString(inputCol="prediction", outputCol="predicted_trend", labels=label_model.labels)
     model = Pipeline(stages=[label_model, _assembler("price_i", "price_ratio"), rf, back]).fit(train_f)
     return model.transform(test_f).select("fare_id", "predicted_trend")
+
+
+FLIGHT = ["origin", "destination", "departure_datetime", "arrival_datetime"]
+
+
+def observed_history(fares: DataFrame) -> DataFrame:
+    """Every priced observation with what was seen of its flight until then, and its label.
+
+    ``cheaper`` is 1 if a later observation of the flight has a lower price, else 0, and null
+    for the last one.  The other columns read no later row.
+    """
+    known = distinct_fares(fares).na.drop(subset=[*FLIGHT, "price_eur"])
+    order = Window.partitionBy(*FLIGHT).orderBy("access_date", "fare_id")
+    before, after = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(1, Window.unboundedFollowing)
+    price = F.col("price_eur").cast("double")
+    ratio = lambda past: F.coalesce(price / F.nullif(past, F.lit(0)), F.lit(1.0))
+    return known.select(
+        "fare_id", *FLIGHT, "price_eur", "price_trend",
+        F.when(F.min("price_eur").over(after).isNotNull(), (F.min("price_eur").over(after) < F.col("price_eur")).cast("double")).alias("cheaper"),
+        F.count("price_eur").over(before).cast("double").alias("seen"),
+        ratio(F.min("price_eur").over(before)).alias("to_lowest"),
+        ratio(F.max("price_eur").over(before)).alias("to_highest"),
+        ratio(F.avg("price_eur").over(before)).alias("to_mean"),
+        ratio(F.lag("price_eur").over(order)).alias("to_last"),
+        F.coalesce("days_advance", F.lit(-1)).cast("double").alias("days_left"),
+        F.coalesce("layover_n", F.lit(0)).cast("double").alias("stops"),
+        F.dayofweek("departure_datetime").cast("double").alias("weekday"),
+        F.coalesce(F.array_position(F.array(F.lit("low"), F.lit("typical"), F.lit("high")), F.col("price_trend")), F.lit(0)).cast("double").alias("trend"),
+    )
+
+
+HISTORY = ["seen", "to_lowest", "to_highest", "to_mean", "to_last", "days_left", "stops", "weekday", "trend", "to_route"]
+
+
+def fare_buy_or_wait(fares: DataFrame, cutoff: dt.date = CUTOFF, seed: int = 7) -> DataFrame:
+    """How likely each observed fare is to fall before departure, for flights on or after ``cutoff``.
+
+    Trained on the flights that depart earlier.  The median price of the route comes from
+    these too; a route that they don't have counts as having the fare's own price.
+    """
+    train, test = _split(observed_history(fares).where("cheaper is not null"), cutoff)
+    medians = train.groupBy("origin", "destination").agg(F.percentile_approx("price_eur", 0.5, 10000).alias("median"))
+
+    def rows(part: DataFrame) -> DataFrame:
+        to_route = F.coalesce(F.col("price_eur") / F.nullif("median", F.lit(0)), F.lit(1.0))
+        return part.join(medians, ["origin", "destination"], "left").withColumn("to_route", to_route)
+
+    gbt = GBTClassifier(featuresCol="features", labelCol="cheaper", maxIter=40, maxDepth=4, seed=seed)
+    model = Pipeline(stages=[VectorAssembler(inputCols=HISTORY, outputCol="features"), gbt]).fit(rows(train))
+    return model.transform(rows(test)).select("fare_id", vector_to_array("probability")[1].alias("wait_score"))
