@@ -1,9 +1,11 @@
 """Linking the members of groups, however large a group is.
 
-A group (documents that share a hash bucket, say) is dealt out in blocks, so a
-task holds two blocks of it at most.  From each pair of blocks come only the
-edges that hold its linked members together, never all linked pairs; connected
-components over those edges give the classes of the whole table.
+A group (documents that share a hash bucket, say) that is too large for one task is
+dealt out in blocks, and one of its members, the hub, is put into every block.  Members
+that are linked with the hub, or with others that are, need no further comparison: each
+gives one edge.  In a group of copies hardly any member is left, and only those that are
+get compared with the other blocks.  Connected components over all edges give the classes
+of the whole table.
 """
 
 from __future__ import annotations
@@ -20,22 +22,6 @@ from matchtrip.llm.tables import map_rows, saved
 EDGES = "a long, b long"
 
 
-def in_blocks(members: DataFrame, size: int) -> DataFrame:
-    """Deal the members of each ``grp`` out to pairs of blocks of about ``size``.
-
-    Adds ``left`` and ``right``, the pair's blocks, and ``block``, the member's
-    own.  Any two members of a group meet in exactly one pair of blocks.
-    """
-    large = members.groupBy("grp").count().where(F.col("count") > size)
-    large = large.select("grp", F.ceil(F.col("count") / size).cast("int").alias("n_blocks"))
-    dealt = members.join(large, "grp", "left").withColumn("n_blocks", F.coalesce("n_blocks", F.lit(1)))
-    dealt = dealt.withColumn("block", F.expr("cast(pmod(xxhash64(id), n_blocks) as int)"))
-    other = F.explode(F.expr("sequence(0, n_blocks - 1)")).alias("other")
-    return dealt.select("*", other).select(
-        *members.columns, "block", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right")
-    )
-
-
 def link_members(
     members: DataFrame,
     linked: Callable[[pa.Table], np.ndarray],
@@ -49,32 +35,99 @@ def link_members(
     of them are linked.  ``linked_pairs`` may judge all groups of two at once: it
     gets their first and their second members, and tells which are linked.
     """
+    members = saved(members, "members")
+    sizes = saved(members.groupBy("grp").count().where(F.col("count") > size), "large-groups")
+    if sizes.isEmpty():
+        return _edges(members.withColumns({"left": F.lit(0), "right": F.lit(0), "block": F.lit(0)}), linked, linked_pairs)
+    small = members.join(sizes.select("grp"), "grp", "left_anti").withColumns({"left": F.lit(0), "right": F.lit(0), "block": F.lit(0)})
+
+    # The hub goes first in every block.
+    hubs = members.join(sizes, "grp").groupBy("grp", "count").agg(F.min_by(F.struct(*members.columns), "id").alias("hub"))
+    hubs = saved(hubs.withColumn("n_blocks", F.ceil(F.col("count") / size).cast("int")), "hubs")
+    number = F.expr("cast(pmod(xxhash64(id), n_blocks) as int)")
+    dealt = members.join(hubs.select("grp", "n_blocks", F.col("hub.id").alias("hub_id")), "grp").where("id <> hub_id")
+    dealt = dealt.select(*members.columns, number.alias("left"), F.lit(1).alias("block"))
+    copies = hubs.select("hub.*", F.explode(F.expr("sequence(0, n_blocks - 1)")).alias("left"), F.lit(0).alias("block"))
+    near = saved(_edges(dealt.unionByName(copies).withColumn("right", F.col("left")), linked, open_members=True), "near-hub")
+    found = _edges(small, linked, linked_pairs).union(near.where("grp is null").select("a", "b"))
+    left = near.where("grp is not null").select("grp", F.col("a").alias("id"))
+    return found.union(_edges(_open_pairs(members, left, size), linked)) if not left.isEmpty() else found
+
+
+def _open_pairs(members: DataFrame, left: DataFrame, size: int) -> DataFrame:
+    """Pairs of blocks in which members that are still open meet all others of their group.
+
+    Open members lie in blocks of their own, which come first, so two blocks of settled
+    members never meet.
+    """
+    held = members.groupBy("grp").count().join(left.groupBy("grp").agg(F.count("*").alias("open")), "grp")
+    counts = [F.ceil(column / size).cast("int").alias(name) for column, name in ((F.col("open"), "n_open"), (F.col("count") - F.col("open"), "n_settled"))]
+    marked = members.join(held.select("grp", *counts), "grp").join(left.withColumn("is_open", F.lit(True)), ["grp", "id"], "left")
+    number = "if(is_open, pmod(xxhash64(id), n_open), n_open + pmod(xxhash64(id), greatest(n_settled, 1)))"
+    others = "sequence(0, if(is_open, n_open + n_settled, n_open) - 1)"
+    dealt = marked.withColumn("is_open", F.coalesce("is_open", F.lit(False))).withColumn("block", F.expr(f"cast({number} as int)"))
+    dealt = dealt.select(*members.columns, "block", F.explode(F.expr(others)).alias("other"))
+    return dealt.select(*members.columns, "block", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"))
+
+
+def _edges(
+    placed: DataFrame, linked: Callable[[pa.Table], np.ndarray], linked_pairs: Callable[[pa.Table, pa.Table], np.ndarray] | None = None, open_members: bool = False
+) -> DataFrame:
+    """Edges within each (grp, left, right).
+
+    With ``open_members``, block 0 holds the hub alone, and each member that isn't connected
+    with it gives a row of its own too: its ``grp`` and its id as ``a``.
+    """
 
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, cuts in _whole_groups(batches):
-            sizes, found = np.diff(cuts), []
+            sizes, found, still = np.diff(cuts), [], []
             if linked_pairs and (sizes == 2).any():
                 at = cuts[:-1][sizes == 2]
                 a, b = rows.take(at), rows.take(at + 1)
-                meet = (a["left"].to_numpy() == a["right"].to_numpy()) | (a["block"].to_numpy() != b["block"].to_numpy())
                 ids = np.sort([a["id"].to_numpy(), b["id"].to_numpy()], axis=0).T
-                found.append(ids[linked_pairs(a, b) & meet & (ids[:, 0] != ids[:, 1])])
+                found.append(ids[linked_pairs(a, b) & (ids[:, 0] != ids[:, 1])])
             for start, n in zip(cuts, sizes):
                 if n > (2 if linked_pairs else 1):
-                    found.append(_group_edges(rows.slice(start, n), linked))
+                    group = rows.slice(start, n)
+                    found.append(_group_edges(group, linked))
+                    if open_members:
+                        still.append(_not_connected(group, found[-1]))
             if found:
                 pairs = np.concatenate(found)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+                groups = [None] * len(pairs)
+                if still:
+                    rest = np.concatenate(still)
+                    pairs, groups = np.concatenate([pairs, rest[:, [1, 1]]]), groups + rest[:, 0].tolist()
+                columns = [pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.array(groups, pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns[: 3 if open_members else 2], ["a", "b", "grp"][: 3 if open_members else 2])
 
     place = ["grp", "left", "right"]
-    return map_rows(in_blocks(members, size).repartition(*place).sortWithinPartitions(*place), edges, EDGES)
+    return map_rows(placed.repartition(*place).sortWithinPartitions(*place), edges, EDGES + (", grp long" if open_members else ""))
 
 
 def _group_edges(group: pa.Table, linked: Callable[[pa.Table], np.ndarray]) -> np.ndarray:
-    links, block = linked(group), group["block"].to_numpy()
-    if group["left"][0] != group["right"][0]:
-        links &= block[:, None] != block[None, :]
-    return _forest(group["id"].to_numpy(), links)
+    """Edges that connect the linked members of one block, or those of two blocks with each other."""
+    links, block, ids = linked(group), group["block"].to_numpy(), group["id"].to_numpy()
+    if group["left"][0] == group["right"][0]:
+        return _forest(ids, links)
+    # What is linked within a block is connected already, so one edge for each two such sets will do.
+    a, b = np.nonzero(links & (block[:, None] < block[None, :]))
+    inside = _forest(np.arange(len(ids)), links & (block[:, None] == block[None, :]))
+    first = np.arange(len(ids))
+    first[inside[:, 1]] = inside[:, 0]
+    _, kept = np.unique(np.stack([first[a], first[b]]), axis=1, return_index=True)
+    pairs = np.sort(np.stack([ids[a[kept]], ids[b[kept]]], axis=1), axis=1)
+    return pairs[pairs[:, 0] != pairs[:, 1]]
+
+
+def _not_connected(group: pa.Table, edges: np.ndarray) -> np.ndarray:
+    """(grp, id) of the members that the edges don't connect with the member of block 0."""
+    ids, hub = group["id"].to_numpy(), group["id"].to_numpy()[group["block"].to_numpy() == 0][0]
+    top = edges[(edges == hub).any(axis=1), 0]  # every connected set is a star around its smallest id
+    near = np.concatenate([[hub], edges[np.isin(edges[:, 0], top)].ravel()])
+    rest = np.unique(ids[~np.isin(ids, near)])
+    return np.stack([np.full(len(rest), group["grp"][0].as_py()), rest], axis=1)
 
 
 def with_last(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, pa.RecordBatch]]:
