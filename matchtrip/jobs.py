@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchtrip.plans import extract, flight_pages, grids, itinerary, models, planning, prepare, quality, reports, sketches
+from matchtrip.plans import extract, flight_pages, grids, itinerary, models, page_trips, planning, prepare, quality, reports, sketches
 from matchtrip.plans.data import TripData
 from matchtrip.session import fresh_path, output_path, source_name
 from matchtrip.sources import writers
@@ -24,8 +24,9 @@ def _data(spark: SparkSession, data_dir: str, teams=None, ignore_case: bool = Fa
     return TripData(RawTables(spark, data_dir), teams=teams, ignore_case=ignore_case)
 
 
-def _publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    path = output_path(spark, "tables", name)
+def _publish(spark: SparkSession, df: DataFrame, name: str, data_dir: str) -> DataFrame:
+    """Write a table of this input; every input folder has tables of its own."""
+    path = output_path(spark, "tables", source_name(name, data_dir))
     writers.write_parquet(df, path)
     return spark.read.parquet(path)
 
@@ -35,24 +36,24 @@ def _publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 def prepare_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean match snapshots into the matches table and publish it."""
-    return _publish(spark, _data(spark, data_dir).matches, "matches")
+    return _publish(spark, _data(spark, data_dir).matches, "matches", data_dir)
 
 
 def prepare_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten and clean ticket offers of every snapshot; publish the tickets table."""
-    return _publish(spark, _data(spark, data_dir).tickets, "tickets")
+    return _publish(spark, _data(spark, data_dir).tickets, "tickets", data_dir)
 
 
 def prepare_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean fares, resolve airports, convert to USD; publish Parquet and a CSV copy."""
-    flights = _publish(spark, _data(spark, data_dir).flights, "flights")
-    writers.write_csv(prepare.flights_csv_copy(flights), output_path(spark, "tables", "flights_csv"))
+    flights = _publish(spark, _data(spark, data_dir).flights, "flights", data_dir)
+    writers.write_csv(prepare.flights_csv_copy(flights), output_path(spark, "tables", source_name("flights_csv", data_dir)))
     return flights
 
 
 def prepare_hotels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean hotel offers; publish the hotels table."""
-    return _publish(spark, _data(spark, data_dir).hotels, "hotels")
+    return _publish(spark, _data(spark, data_dir).hotels, "hotels", data_dir)
 
 
 def prepare_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +72,7 @@ def prepare_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free daily EUR-per-USD series; published as CSV."""
     rates = prepare.daily_fx_rates(RawTables(spark, data_dir).fx_quotes)
-    path = output_path(spark, "tables", "fx_rates")
+    path = output_path(spark, "tables", source_name("fx_rates", data_dir))
     writers.write_csv(rates, path)
     return spark.read.schema("date date, eur double").option("header", True).csv(path)
 
@@ -139,12 +140,12 @@ def round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rental_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every round trip with every fitting rental; published as a table."""
-    return _publish(spark, _data(spark, data_dir).rental_itineraries, "rental_itineraries")
+    return _publish(spark, _data(spark, data_dir).rental_itineraries, "rental_itineraries", data_dir)
 
 
 def hotel_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every round trip with every fitting hotel stay; published as a table."""
-    return _publish(spark, _data(spark, data_dir).hotel_itineraries, "hotel_itineraries")
+    return _publish(spark, _data(spark, data_dir).hotel_itineraries, "hotel_itineraries", data_dir)
 
 
 def team_rental_itineraries(
@@ -380,7 +381,7 @@ def fare_buy_or_wait(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_flight_searches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the fare rows as per-search CSV files and return what was written."""
+    """Write the fare rows as CSV files, search by search, and return what was written."""
     path = output_path(spark, "exports", source_name("flight_searches", data_dir))
     writers.export_flight_searches(RawTables(spark, data_dir).fares, path)
     return spark.read.option("header", True).csv(path)
@@ -393,7 +394,7 @@ def extract_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event cards of the saved listing pages; unparseable pages are written
     to a rejects table."""
     parsed = extract.parse_match_listings(RawTables(spark, data_dir).match_pages)
-    parsed = _publish(spark, parsed, source_name("match_listings", data_dir))
+    parsed = _publish(spark, parsed, "match_listings", data_dir)
     writers.write_parquet(extract.rejects(parsed), output_path(spark, "rejects", source_name("match_pages", data_dir)))
     return parsed.filter("error IS NULL").drop("error")
 
@@ -419,8 +420,8 @@ def flatten_hotel_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Properties of the saved hotel responses, published as the raw hotel
     table; bodies that are not JSON are listed in a rejects table."""
     responses = RawTables(spark, data_dir).hotel_responses
-    writers.write_parquet(extract.hotel_response_rejects(responses), output_path(spark, "rejects", "hotel_responses"))
-    return _publish(spark, extract.flatten_hotel_responses(responses), "hotel_offers_raw")
+    writers.write_parquet(extract.hotel_response_rejects(responses), output_path(spark, "rejects", source_name("hotel_responses", data_dir)))
+    return _publish(spark, extract.flatten_hotel_responses(responses), "hotel_offers_raw", data_dir)
 
 
 def segment_flight_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -437,3 +438,9 @@ def flight_pages_to_fares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_price_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return flight_pages.extract_price_trends(RawTables(spark, data_dir).flight_pages)
+
+
+def saved_pages_to_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cheapest priced trip of each match, all the way from saved pages; every table on
+    the way is published, and pages that don't parse are listed in ``rejects``."""
+    return page_trips.saved_pages_to_trips(spark, data_dir)

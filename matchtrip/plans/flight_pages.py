@@ -78,6 +78,11 @@ def _time(which: int) -> Column:
     return F.col("date_leave").cast("timestamp_ntz") + later
 
 
+def flight_times() -> tuple[Column, Column]:
+    """Departure and arrival of a result, from its first two clock times."""
+    return _time(0), _time(1)
+
+
 def with_flight_fields(results: DataFrame) -> DataFrame:
     """Add the typed fields of each result; needs the page's route and ``date_leave``.
 

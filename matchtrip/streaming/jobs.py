@@ -220,20 +220,31 @@ def stream_lowest_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ rentals
 
 
+#: Equal rows that one batch may hold before their ids reach those of the next batch.
+COPIES = 1 << 24
+
+
+def with_batch_ids(rentals: DataFrame, batch_id: int) -> DataFrame:
+    """Keep ids apart from those of other batches.
+
+    An id is a bucket of 20 bits and a number of 43 bits within it.  The upper 19 of
+    these take the batch, so 500,000 batches fit.
+    """
+    return rentals.withColumn("unique_id", F.col("unique_id") + F.lit(batch_id * COPIES).cast("bigint"))
+
+
 def stream_rental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rental cards as they arrive and append them to the rentals table.
 
-    Ids are dense within a batch and offset by the batch id, so they stay
-    unique across batches; a replayed batch rewrites its own folder.
+    Ids hold the batch's number, so they stay unique across batches; a replayed
+    batch rewrites its own folder.
     """
     raw = RawTables(spark, data_dir)
     base = stream_folder(spark, "rental_ingest", data_dir)
     listings = read_table_stream(spark, data_dir, "rental_listings", raw.rental_listings.schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        cleaned = prepare.prepare_rentals(batch).withColumn(
-            "unique_id", F.col("unique_id") + F.lit(batch_id).cast("bigint") * (1 << 32)
-        )
+        cleaned = with_batch_ids(prepare.prepare_rentals(batch), batch_id)
         cleaned.write.mode("overwrite").parquet(f"{base}/rentals/batch={batch_id}")
 
     _run(listings.writeStream.foreachBatch(write).option("checkpointLocation", f"{base}/checkpoint"))

@@ -56,8 +56,26 @@ def test_one_search_is_one_folder(spark, sf_small, tmp_path):
     back = spark.read.option("header", True).csv(str(tmp_path / "out"))
     assert back.count() == fares.count()
     search = back.first().search
-    one = spark.read.option("header", True).csv(str(tmp_path / "out" / f"search={search}"))
+    one = back.where(F.col("search") == search)
     assert one.select("origin", "destination").distinct().count() == 1 and "2024-07-01" in search
+    files = back.select("search", F.input_file_name().alias("file")).distinct()
+    assert files.count() == back.select("search").distinct().count() and len(back.inputFiles()) <= 8 + back.select("access_day").distinct().count()
+
+
+def test_tables_of_two_inputs_can_both_be_read(spark, sf_small, sf_medium):
+    first = jobs.prepare_matches(spark, sf_small)
+    rows = first.count()
+    assert jobs.prepare_matches(spark, sf_medium).count() != rows == first.count()
+
+
+def test_rental_ids_stay_apart_after_many_batches(spark):
+    from matchtrip.streaming.jobs import with_batch_ids
+
+    top = (1 << 63) - (1 << 43)  # the last bucket
+    ids = spark.createDataFrame([(1,), (top + 1,)], "unique_id long")
+    found = {r.unique_id for batch in (0, 1, 2048, 500_000) for r in with_batch_ids(ids, batch).collect()}
+    assert len(found) == 8 and all(0 < i < 1 << 63 for i in found)
+    assert {i >> 43 for i in found} == {0, top >> 43}
 
 
 def test_fare_means_by_city_equal_those_over_all_matches(spark, sf_small):
