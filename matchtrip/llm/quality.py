@@ -17,6 +17,7 @@ from matchtrip.llm.tables import read
 
 BUCKETS = 16384
 WINDOW = 8
+#: A document may be 6 % less likely, for each word or pair, in trusted text than in the corpus.
 MIN_SCORE = -0.06
 
 
@@ -47,7 +48,9 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     ``trusted`` has the ``doc_id`` of trusted documents, all of which are counted.
     Without any the ratios are 0.
     """
-    raw, target = _bucket_counts(docs), _bucket_counts(docs.join(trusted.select("doc_id"), "doc_id", "left_semi"))
+    # Trusted documents grow with the corpus, so they are joined in the same way at every size.
+    known = docs.select("doc_id", "text").join(trusted.select("doc_id").hint("merge"), "doc_id", "left_semi")
+    raw, target = _bucket_counts(docs), _bucket_counts(known)
     if sum(target) == BUCKETS:
         return [0.0] * BUCKETS
     shift = log(sum(raw) / sum(target))
