@@ -35,12 +35,32 @@ def test_toxicity_on_held_out_texts(make_docs):
     assert ToxicityModel(b"", b"").score("nothing was learned") == 0
 
 
-def test_raking_meets_all_marginals():
-    observed = np.random.default_rng(1).random((4, 3, 2)) + 0.1
-    targets = [np.array(t) for t in ([1.0, 2, 3, 4], [5.0, 3, 2], [4.0, 6])]
-    fitted = rake(observed, targets)
-    for axis, target in enumerate(targets):
-        assert np.allclose(fitted.sum(axis=tuple({0, 1, 2} - {axis})), target, rtol=1e-6)
+def test_raking_meets_all_marginals_of_any_number_of_sources(spark):
+    random_state = np.random.default_rng(1)
+    cells = [(f"s{i}", lang, t, int(random_state.integers(10, 1000))) for i in range(5000) for lang in ("de", "en", "fr") for t in range(2)]
+    targets = {"source": {f"s{i}": 1 + i % 7 for i in range(5000)}, "lang": {"de": 5, "en": 3, "fr": 2}, "topic": {"0": 4, "1": 6}}
+    rows = rake(spark.createDataFrame(cells, "source string, lang string, topic int, words long"), targets, keep=0.3).collect()
+    weights = {r[:3]: (r.weight, r.probability) for r in rows}
+    total = sum(n for *_, n in cells)
+    assert len(rows) == len(cells)
+    for axis, name in enumerate(("source", "lang", "topic")):
+        sums: dict[str, float] = {}
+        for *cell, n in cells:
+            sums[str(cell[axis])] = sums.get(str(cell[axis]), 0) + n * weights[tuple(cell)][0]
+        whole = sum(targets[name].values())
+        assert all(abs(sums[k] / total - share / whole) < 1e-5 * share for k, share in targets[name].items())
+    assert abs(sum(n * weights[tuple(cell)][1] for *cell, n in cells) / total - 0.3) < 1e-6
+
+
+def test_sample_has_the_shares_of_its_targets(make_docs, spark):
+    texts = [" ".join(sentence(i, 50)) for i in range(6000)]
+    docs = spark.createDataFrame([(i, t, ["de", "en", None][i % 3], f"s{(i // 3) % 4}") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    targets = {"source": {"s0": 4, "s1": 3, "s2": 2, "s3": 1}, "lang": {"de": 1, "en": 2, "": 1}}
+    found = sample_mixture(docs, targets=targets, keep=0.4).toPandas().fillna("")
+    for name, wanted in targets.items():
+        shares = found.groupby(name).size() / len(found)
+        assert all(abs(shares[k] - share / sum(wanted.values())) < 0.03 for k, share in wanted.items())
+    assert abs(len(found) / len(texts) - 0.4) < 0.03
 
 
 def test_mixture_keeps_columns_and_odd_rows(make_docs):
