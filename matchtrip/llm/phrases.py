@@ -103,10 +103,11 @@ def _on_first_row(n_rows: int, columns: dict[str, pa.Array]) -> pa.Array:
 def _occurrences(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
     """The relation of single words, with the language and number of words of each text.
 
-    ``made_of`` lists the frequent words of some rows with their ids.
+    ``made_of`` lists the frequent words with their ids, once for each task that meets them.
     """
 
     def relate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        listed: set[int] = set()
         for batch in _slices(batches):
             rows, sizes, names = [], [], {}
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
@@ -117,7 +118,8 @@ def _occurrences(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
                     words, first = np.unique(ids[ids != 0], return_index=True)
                     known = _in_map(words, frequent)
                     for word, at in zip(words[known].tolist(), first[known].tolist()):
-                        if word not in names:
+                        if word not in listed:
+                            listed.add(word)
                             names[word] = raw[starts[at] : ends[at]].lower().decode(), lang
                 rows.append(b"".join(ids.tobytes() for ids in blocks))
                 sizes.append(sum(np.count_nonzero(ids) for ids in blocks))
@@ -184,10 +186,11 @@ def _group_counts(occurrences: DataFrame, frequent: np.ndarray) -> DataFrame:
 def _extended(occurrences: DataFrame, frequent: np.ndarray, longer: np.ndarray) -> DataFrame:
     """The relation of phrases that are longer by a word, of the frequent groups only.
 
-    ``made_of`` lists the phrases of some rows with the two phrases that make them.
+    ``made_of`` lists the phrases with the two that make them, once for each task that meets them.
     """
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        listed = np.zeros(0, dtype=np.uint64)
         for batch in _slices(batches):
             ids, offsets = _ids_of(batch)
             out, found = np.zeros(len(ids), dtype=np.uint64), [np.zeros((3, 0), dtype=np.uint64)]
@@ -202,8 +205,10 @@ def _extended(occurrences: DataFrame, frequent: np.ndarray, longer: np.ndarray)
             ends = np.concatenate([[0], np.cumsum(kept)])[offsets // 8] * 8
             rows = pa.Array.from_buffers(pa.large_binary(), len(batch), [None, pa.py_buffer(ends), pa.py_buffer(out[kept])])
             parts = np.concatenate(found, axis=1)
-            parts = parts[:, np.unique(parts[0], return_index=True)[1]].view(np.int64)
-            made_of = {name: pa.array(values) for name, values in zip(("id", "left", "right"), parts)}
+            parts = parts[:, np.unique(parts[0], return_index=True)[1]]
+            parts = parts[:, ~np.isin(parts[0], listed, assume_unique=True)]
+            listed = np.concatenate([listed, parts[0]])
+            made_of = {name: pa.array(values.view(np.int64)) for name, values in zip(("id", "left", "right"), np.ascontiguousarray(parts))}
             yield pa.RecordBatch.from_arrays([rows.cast(pa.binary()), _on_first_row(len(batch), made_of)], ["phrases", "made_of"])
 
     return map_rows(occurrences.select("phrases"), extend, "phrases binary, made_of array<struct<id: long, left: long, right: long>>")
