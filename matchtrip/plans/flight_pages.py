@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 CLOCK = r"^(\d{1,2}):(\d{2})(AM|PM)(?:\+(\d+))?$"
 DURATION = r"^(?:\d+ hr(?: \d+ min)?|\d+ min)$"
 STOPS = r"^(?:Nonstop|\d+ stops?)$"
-LAYOVER = r"^(?:\d+ hr(?: \d+ min)?|\d+ min),? [A-Z]{3}(?:, [A-Z]{3})*$"
+#: A wait and where it is spent: airport codes, or the name of a place.
+WAIT = r"^(?:\d+ hr(?: \d+ min)?|\d+ min),? "
+LAYOVER = WAIT + r"(?:[A-Z]{3}(?:, [A-Z]{3})*|[A-Z][a-z][A-Za-z .'-]*)$"
 ROUTE = r"^[A-Z]{6}$"
 PRICE = r"^[0-9][0-9,]*$"
 TRAIN = "Flight + Train"
@@ -108,7 +110,7 @@ def with_flight_fields(results: DataFrame) -> DataFrame:
         F.when(train, F.col("destination")).otherwise(F.substring(route, 4, 3)).alias("destination"),
         F.when(stops == "Nonstop", 0).otherwise(number(stops)).alias("stops"),
         F.coalesce(moved, waited).alias("layover_time"),
-        F.coalesce(moved, F.when(layover.contains(","), layover).otherwise(F.substring_index(layover, " ", -1))).alias("layover_location"),
+        F.coalesce(moved, F.when(layover.contains(","), layover).otherwise(F.regexp_replace(layover, WAIT, ""))).alias("layover_location"),
         number(F.regexp_extract(_first("CO2$"), r"^([\d,]+) ", 1)).alias("co2_kg"),
         F.when(emissions.startswith("Avg"), 0).otherwise(number(emissions)).alias("emissions_pct"),
         number(_first(PRICE)).alias("price_eur"),

@@ -130,3 +130,13 @@ def test_saved_pages_parse(spark, sf_small):
     assert jobs.extract_matches(spark, sf_small).count() > 0
     assert jobs.segment_flight_results(spark, sf_small).count() > 0
     assert jobs.flatten_hotel_responses(spark, sf_small).count() > 0
+
+
+def test_layovers_name_codes_or_places(spark):
+    from matchtrip.plans.flight_pages import with_flight_fields
+
+    lines = ["5 min Ancona", "1 hr 10 min San Marino", "2 hr FRA", "2 hr 5 min"]
+    rows = [(i, "AAA", "BBB", dt.date(2024, 5, 1), ["9:00AM", "1:00PM", line]) for i, line in enumerate(lines)]
+    results = spark.createDataFrame(rows, "page_id long, origin string, destination string, date_leave date, tokens array<string>")
+    got = with_flight_fields(results).orderBy("page_id").collect()
+    assert [(r.layover_time, r.layover_location) for r in got] == [("5 min", "Ancona"), ("1 hr 10 min", "San Marino"), ("2 hr", "FRA"), (None, None)]
