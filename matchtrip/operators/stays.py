@@ -2,9 +2,9 @@
 
 Both fit rules allow one date to be off by a day.  Instead of an OR in the
 join condition (which Spark can only evaluate as a residual after an equi-join
-on the city), each trip is expanded to its two admissible dates and the join
-runs on three equality keys.  A stay matches at most one of the two dates, so
-no pair is produced twice.
+on the city), each stay is listed under the two pairs of travel dates that it
+fits and the join runs on three equality keys.  Trips, the larger side, pass
+through the join once, and both kinds of lodging find them by the same keys.
 """
 
 from __future__ import annotations
@@ -15,35 +15,31 @@ from pyspark.sql import functions as F
 from matchtrip.functions.money import cents
 
 
-def rental_candidates(trips: DataFrame) -> DataFrame:
-    """Trips keyed for rentals: check-in on the arrival date, check-out on the
-    departure date or the day before it."""
-    return trips.withColumn("_stay_in", F.col("arrival_date")).withColumn(
-        "_stay_out",
-        F.explode(F.array(F.col("departure_date"), F.date_sub("departure_date", 1))),
-    )
-
+def by_travel_dates(stays: DataFrame, kind: str) -> DataFrame:
+    """Stays under the arrival and departure dates that they fit.
 
-def hotel_candidates(trips: DataFrame) -> DataFrame:
-    """Trips keyed for hotels: check-in on the arrival date or the day after,
-    check-out on the departure date."""
-    return trips.withColumn(
-        "_stay_in", F.explode(F.array(F.col("arrival_date"), F.date_add("arrival_date", 1)))
-    ).withColumn("_stay_out", F.col("departure_date"))
+    A rental starts on the arrival day and ends on the departure day or the day before; a
+    hotel stay starts on the arrival day or the day after and ends on the departure day.
+    """
+    arrive, depart = F.col("check_in_date"), F.col("check_out_date")
+    if kind == "rental":
+        return stays.withColumn("_arrive", arrive).withColumn("_depart", F.explode(F.array(depart, F.date_add(depart, 1))))
+    return stays.withColumn("_arrive", F.explode(F.array(arrive, F.date_sub(arrive, 1)))).withColumn("_depart", depart)
 
 
-def fit_stays(candidates: DataFrame, stays: DataFrame) -> DataFrame:
-    """Join keyed trips with stays ``(city, check_in_date, check_out_date, ...)``.
+def fit_stays(trips: DataFrame, stays: DataFrame, kind: str) -> DataFrame:
+    """Trips with each stay ``(city, check_in_date, check_out_date, ...)`` of ``kind``
+    ('rental' or 'hotel') that fits them.
 
     ``stays`` must not repeat trip column names other than ``city``.
     """
-    s = stays.withColumnRenamed("city", "_stay_city")
+    s = by_travel_dates(stays.withColumnRenamed("city", "_stay_city"), kind)
     cond = (
-        (candidates["city"] == s["_stay_city"])
-        & (candidates["_stay_in"] == s["check_in_date"])
-        & (candidates["_stay_out"] == s["check_out_date"])
+        (trips["city"] == s["_stay_city"])
+        & (trips["arrival_date"] == s["_arrive"])
+        & (trips["departure_date"] == s["_depart"])
     )
-    return candidates.join(s, cond, "inner").drop("_stay_city", "_stay_in", "_stay_out")
+    return trips.join(s, cond).drop("_stay_city", "_arrive", "_depart")
 
 
 def stay_summary(stays: DataFrame) -> DataFrame:

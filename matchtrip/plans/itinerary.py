@@ -21,7 +21,7 @@ from matchtrip.functions.money import cents, mean_price_rounded
 from matchtrip.functions.teams import has_both_teams
 from matchtrip.operators.band import band_join
 from matchtrip.operators.fares import average_fares, collapse_observations
-from matchtrip.operators.stays import fit_stays, hotel_candidates, rental_candidates
+from matchtrip.operators.stays import fit_stays
 
 DEFAULT_TEAMS = ("juvessa marenta", "everholm castile")
 
@@ -32,6 +32,11 @@ BAND_NEAR = timedelta(hours=5)
 
 FARE_KEY = ["arrival_datetime", "airline", "origin_city"]
 
+LEG_COLUMNS = [
+    "id", "departure_datetime", "arrival_datetime", "airline",
+    "origin_city", "destination_city", "price",
+]
+
 PRICED_COLUMNS = ["match_id", "date", "time", "city", "teams", "lowest_ticket_price"]
 
 
@@ -68,10 +73,7 @@ def lowest_ticket_for_teams(
 
 
 def _flight_side(flights: DataFrame) -> DataFrame:
-    return flights.select(
-        "id", "departure_datetime", "arrival_datetime", "airline",
-        "origin_city", "destination_city", "price",
-    )
+    return flights.select(*LEG_COLUMNS)
 
 
 def _match_side(priced: DataFrame) -> DataFrame:
@@ -99,7 +101,7 @@ def inbound_legs(priced: DataFrame, flights: DataFrame) -> DataFrame:
         F.col("time") - F.lit(BAND_FAR), F.col("time") - F.lit(BAND_NEAR),
         F.col("arrival_datetime"),
     )
-    legs = average_fares(pairs, FARE_KEY).select(
+    legs = average_fares(pairs.select("match_id", *FARE_KEY, "price", "id"), FARE_KEY).select(
         "match_id", F.col("origin_city").alias("origin"), "airline", "arrival_datetime", "price", "id",
     )
     collapsed = collapse_observations(legs, "id", "arrival_flight_id")
@@ -121,7 +123,7 @@ def outbound_legs(priced: DataFrame, flights: DataFrame) -> DataFrame:
         F.col("time") + F.lit(BAND_NEAR), F.col("time") + F.lit(BAND_FAR),
         F.col("arrival_datetime"),
     )
-    legs = average_fares(pairs, FARE_KEY).select(
+    legs = average_fares(pairs.drop("time", "city"), FARE_KEY).select(
         "match_id",
         F.col("destination_city").alias("return_city"),
         F.col("airline").alias("airline_out"),
@@ -188,13 +190,13 @@ def _priced(itins: DataFrame) -> DataFrame:
 def rental_itineraries(trips: DataFrame, rentals: DataFrame) -> DataFrame:
     """Round trips with every rental that fits: same city, check-in on the
     arrival day, departure on the check-out day or the day after."""
-    return _priced(fit_stays(rental_candidates(trips), rental_stays(rentals)))
+    return _priced(fit_stays(trips, rental_stays(rentals), "rental"))
 
 
 def hotel_itineraries(trips: DataFrame, hotels: DataFrame) -> DataFrame:
     """Round trips with every hotel stay that fits: same city, check-in on the
     arrival day or the day after, check-out on the departure day."""
-    return _priced(fit_stays(hotel_candidates(trips), hotel_stays(hotels)))
+    return _priced(fit_stays(trips, hotel_stays(hotels), "hotel"))
 
 
 ONE_WAY_COLUMNS = [

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from matchtrip.functions.money import cents, mean_from_parts, mean_price
 from matchtrip.operators.ranking import cheapest_first, top_k_cheapest
-from matchtrip.operators.stays import hotel_candidates, rental_candidates, stay_summary
+from matchtrip.operators.stays import fit_stays, stay_summary
 
 CHECKIN_DAYS = ("Monday", "Tuesday", "Wednesday", "Thursday")
 CHECKOUT_DAYS = ("Friday", "Saturday", "Sunday")
@@ -249,14 +249,7 @@ def trip_stay_windows(trips: DataFrame, summary: DataFrame, kind: str) -> DataFr
     Each output row stands for ``stays_n`` itinerary rows of ``kind``
     ('rental' or 'hotel') that share one trip and one stay window.
     """
-    keyed = rental_candidates(trips) if kind == "rental" else hotel_candidates(trips)
-    s = summary.withColumnRenamed("city", "_s_city")
-    cond = (
-        (keyed["city"] == s["_s_city"])
-        & (keyed["_stay_in"] == s["check_in_date"])
-        & (keyed["_stay_out"] == s["check_out_date"])
-    )
-    return keyed.join(s, cond).drop("_s_city", "_stay_in", "_stay_out").withColumn("kind", F.lit(kind))
+    return fit_stays(trips, summary, kind).withColumn("kind", F.lit(kind))
 
 
 def rental_summary(rentals: DataFrame) -> DataFrame:
