@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchtrip.plans import extract, flight_pages, grids, itinerary, models, page_trips, planning, prepare, quality, reports, sketches
+from matchtrip.plans import booking, extract, fans, flight_pages, grids, itinerary, journeys, models, page_trips, planning, prepare, quality, reports, sketches
 from matchtrip.plans.data import TripData
-from matchtrip.session import fresh_path, output_path, source_name
+from matchtrip.session import fresh_path, output_path, source_name, written
 from matchtrip.sources import writers
 from matchtrip.sources.tables import RawTables
 
@@ -215,6 +215,37 @@ def trip_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.trip_coverage(d.matches, d.tickets, d.inbound, d.outbound, d.trips, d.rental_windows, d.hotel_windows)
 
 
+def meeting_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each two home cities, the matches at which their fans can meet, cheapest first."""
+    d = _data(spark, data_dir).store_trips()
+    offers = written(fans.cheapest_shared_stays(d.rental_windows, d.hotel_windows), "shared_stays")
+    return fans.meeting_trips(offers, d.priced)
+
+
+def season_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each home city, the cheapest way to attend one match, two matches and so on."""
+    d = _data(spark, data_dir).store_trips()
+    return fans.season_plan(fans.season_trips(d.priced, d.rental_windows, d.hotel_windows))
+
+
+def journeys_with_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cheapest return journey to each match from every home city, with a change each way if that is cheaper."""
+    d = _data(spark, data_dir)
+    matches, fares = written(d.matches, "matches"), written(journeys.lowest_fares(d.flights), "lowest_fares")
+    return journeys.journeys_with_change(matches, fares)
+
+
+def match_night_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much dearer lodging is around each match than while no match is on."""
+    d = _data(spark, data_dir)
+    return booking.match_night_premium(d.matches, reports.pool_lodging(d.hotels, d.rentals))
+
+
+def trip_price_by_booking_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the cheapest whole trip to each match cost in each week of booking."""
+    return booking.trip_price_by_booking_week(booking.split_by_week(_data(spark, data_dir)).store_trips())
+
+
 def kickoff_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes of kick-off times between snapshots."""
     return planning.kickoff_changes(RawTables(spark, data_dir).match_snapshots)
