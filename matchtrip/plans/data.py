@@ -63,14 +63,13 @@ class TripData:
         return itinerary.pair_legs(self.inbound, self.outbound)
 
     def store_trips(self) -> TripData:
-        """Write the legs and round trips, for jobs that read them more than once.
+        """Write the round trips, for jobs that read them more than once.
 
-        The columns of flights that legs need are written first, so that fares are cleaned once.
+        Priced matches and the columns of flights that legs need are written first, so that
+        snapshots and fares are cleaned once.
         """
         self.priced = written(self.priced, "priced_matches")
         self.flights = written(self.flights.select(*itinerary.LEG_COLUMNS), "flights")
-        self.inbound = written(self.inbound, "inbound_legs")
-        self.outbound = written(self.outbound, "outbound_legs")
         self.trips = written(self.trips, "round_trips")
         return self
 
