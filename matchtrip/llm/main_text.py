@@ -10,7 +10,9 @@ pages of the host are read by: a page's text is all that the template does not e
 from __future__ import annotations
 
 import re
+from collections import defaultdict, deque
 from collections.abc import Collection, Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 from hashlib import blake2b
 
@@ -27,6 +29,8 @@ from matchtrip.session import ship_package
 MAX_EXAMPLES = 6
 #: Levels of elements that are aligned; what lies deeper is text of the last one.
 LEVELS = 200
+#: Siblings beyond which rows of them are aligned as lists.
+LONG_LIST = 60
 _OTHER_TAGS = frozenset("head nav footer aside form menu dialog button select iframe object svg".split())
 _OTHER_MARKS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies "
@@ -56,42 +60,100 @@ def _marked_other(marks: str) -> bool:
 
 
 def is_other(element: Element, content: Collection[str] = ()) -> bool:
-    """Menus, footers, sidebars, notices, adverts, forms and comments, by tag or class.
+    """Menus, site headers, footers, sidebars, notices, adverts, forms and comments, by tag or class.
 
     A class does not count for what holds the page's main part or first heading, nor
     if it is in ``content``.
     """
-    if element.tag in _OTHER_TAGS:
+    if element.tag in _OTHER_TAGS or element.site_header:
         return True
     if not element.marks or element.leads or element.tag in _OWN_TAGS or element.marks in content:
         return False
     return _marked_other(element.marks)
 
 
-def match_trees(a: Element, b: Element) -> tuple[int, list[tuple[Element, Element]]]:
-    """Simple tree matching: the most nodes that pair up in order, and the pairs."""
-    if (a.tag, a.marks) != (b.tag, b.marks):
-        return 0, []
-    left, right = a.elements(), b.elements()
-    above: list[tuple[int, tuple | None]] = [(0, None)] * (len(right) + 1)  # size, and the pairs as a linked list
-    for x in left:
-        row = [(0, None)]
-        for j, y in enumerate(right):
-            size, pairs = match_trees(x, y)
-            both = (above[j][0] + size, (pairs, above[j][1])) if size else (0, None)
-            row.append(max(both, above[j + 1], row[j], key=lambda found: found[0]))
-        above = row
-    size, rest = above[-1]
-    found = [(a, b)]
-    while rest:
-        pairs, rest = rest
-        found += pairs
-    return size + 1, found
+@dataclass(slots=True, eq=False)
+class Shape:
+    """Names of an element and all below it.  Equal shapes of two pages are one object."""
+
+    name: tuple[str, str]
+    parts: tuple[Shape, ...]
+    size: int
+
+
+class TreeMatcher:
+    """Simple tree matching: the most nodes of two trees that pair up in order.
+
+    Sizes are kept for each pair of shapes, so that repeated rows and cards are compared
+    once.  Equal shapes at either end of two rows of siblings pair up without a search, which
+    never gives fewer pairs.  Beyond ``LONG_LIST`` siblings, the first of a name goes with the
+    other page's first, the second with its second and so on, as items of a list do.
+    """
+
+    def __init__(self) -> None:
+        self.shapes: dict[tuple, Shape] = {}
+        self.of: dict[Element, Shape] = {}
+        self.sizes: dict[tuple[Shape, Shape], int] = {}
+
+    def shape(self, element: Element) -> Shape:
+        if element not in self.of:
+            parts = tuple(map(self.shape, element.elements()))
+            name = (element.tag, element.marks)
+            self.of[element] = self.shapes.setdefault((name, parts), Shape(name, parts, 1 + sum(part.size for part in parts)))
+        return self.of[element]
+
+    def size(self, a: Shape, b: Shape) -> int:
+        if a is b:
+            return a.size
+        if a.name != b.name:
+            return 0
+        if (a, b) not in self.sizes:
+            self.sizes[a, b] = 1 + sum(self.size(a.parts[i], b.parts[j]) for i, j in self.siblings(a.parts, b.parts))
+        return self.sizes[a, b]
+
+    def siblings(self, left: tuple[Shape, ...], right: tuple[Shape, ...]) -> list[tuple[int, int]]:
+        """Places of the siblings that pair up."""
+        shorter = min(len(left), len(right))
+        head = next((i for i in range(shorter) if left[i] is not right[i]), shorter)
+        tail = next((i for i in range(shorter - head) if left[-1 - i] is not right[-1 - i]), shorter - head)
+        pairs = [(i, i) for i in range(head)] + [(len(left) - 1 - i, len(right) - 1 - i) for i in range(tail)]
+        xs, ys = range(head, len(left) - tail), range(head, len(right) - tail)
+        if min(len(xs), len(ys)) and max(len(xs), len(ys)) > LONG_LIST:
+            places = defaultdict(deque)
+            for j in ys:
+                places[right[j].name].append(j)
+            return pairs + [(i, places[left[i].name].popleft()) for i in xs if places[left[i].name]]
+        best = [[0] * (len(ys) + 1)]
+        for i in xs:
+            row = [0]
+            for n, j in enumerate(ys):
+                row.append(max(best[-1][n] + self.size(left[i], right[j]), best[-1][n + 1], row[n]))
+            best.append(row)
+        m, n = len(xs), len(ys)
+        while m and n:
+            found = self.size(left[xs[m - 1]], right[ys[n - 1]])
+            if found and best[m][n] == best[m - 1][n - 1] + found:
+                m, n = m - 1, n - 1
+                pairs.append((xs[m], ys[n]))
+            elif best[m][n] == best[m - 1][n]:
+                m -= 1
+            else:
+                n -= 1
+        return pairs
+
+    def pairs(self, a: Element, b: Element) -> Iterator[tuple[Element, Element]]:
+        """Elements of both trees that pair up, from the roots down."""
+        waiting = [(a, b)] if (a.tag, a.marks) == (b.tag, b.marks) else []
+        while waiting:
+            a, b = waiting.pop()
+            yield a, b
+            left, right = a.elements(), b.elements()
+            waiting += [(left[i], right[j]) for i, j in self.siblings(self.shape(a).parts, self.shape(b).parts)]
 
 
 def outline(element: Element, levels: int = LEVELS, content: Collection[str] = ()) -> Element:
     """What is aligned of a page: no menus and the like, and a run of like paragraphs as one."""
-    out, last = Element(element.tag, element.marks, leads=element.leads), None
+    out, last = Element(element.tag, element.marks, leads=element.leads, site_header=element.site_header), None
     for child in element.children:
         if isinstance(child, str):
             out.children.append(child)
@@ -125,17 +187,23 @@ def induce(pages: list[str]) -> str:
         holders = [e for e in _all(whole) if e.marks in named and varying[e]]
         content = sorted({e.marks for e in holders if any(varying[inner] and inner.tag in _RUNNING for inner in _all(e))})
         base, slots = align([outline(tree, content=content) for tree in trees])
+    # Where only headings vary, the pages may share one text, so running text is no template.
+    told = any(slots[e] and e.tag in _RUNNING for e in _all(base))
     path, here, fixed = [], base, set()
     while inside := [child for child in here.elements() if slots[child]]:
-        if len(inside) > 1 or inside[0].tag in _PROSE or inside[0].tag in INLINE or slots[here] > slots[inside[0]]:
+        if len(inside) > 1 or here.tag == "article" or inside[0].tag in _PROSE or inside[0].tag in INLINE or slots[here] > slots[inside[0]]:
             break
-        fixed |= {_fixed(child, " ".join(text_blocks(child, content))) for child in here.elements() if not slots[child]}
+        fixed |= {_fixed(child, " ".join(text_blocks(child, content))) for child in here.elements() if not slots[child] and (told or not _runs(child))}
         fixed.add(_fixed(here, here.own_text(), "own"))
         here = inside[0]
         path.append(f"{here.tag}.{here.marks}")
     return "\n".join([">".join(path), *content, *sorted(fixed - {""})])
 
 
+def _runs(element: Element) -> bool:
+    return element.tag in _RUNNING or any(e.tag in _RUNNING for e in _all(element))
+
+
 def _fixed(element: Element, text: str, kind: str = "all") -> str:
     """Names a text of the host's template by its element; '' if there is none."""
     return f"{element.tag}.{element.marks}>{kind}>{blake2b(text.encode('utf-8', 'replace'), digest_size=8).hexdigest()}" if text else ""
@@ -143,9 +211,9 @@ def _fixed(element: Element, text: str, kind: str = "all") -> str:
 
 def align(trees: list[Element]) -> tuple[Element, dict[Element, int]]:
     """The first tree, and how many texts that vary between the trees each of its elements holds."""
-    base, texts = trees[0], {}
+    base, texts, matcher = trees[0], {}, TreeMatcher()
     for tree in trees[1:]:
-        for own, other in match_trees(base, tree)[1]:
+        for own, other in matcher.pairs(base, tree):
             texts.setdefault(own, {own.own_text()}).add(other.own_text())
     slots: dict[Element, int] = {}
 
