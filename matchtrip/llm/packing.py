@@ -90,13 +90,21 @@ class _Lengths:
     def __init__(self, counts: dict[int, int]):
         self.counts = Counter({length: n for length, n in counts.items() if n})
         self._bits = sum(1 << length for length in self.counts)
+        self._tokens = np.zeros(max(self.counts, default=0) + 1, dtype=np.int64)
+        for length, n in self.counts.items():
+            self._tokens[length] = length * n
 
     def largest(self, room: int) -> int:
         """The largest length left of at most ``room``, or 0."""
         return max((self._bits & ((1 << (room + 1)) - 1)).bit_length() - 1, 0) if room > 0 else 0
 
+    def tokens(self) -> np.ndarray:
+        """For each length, the tokens of all pieces left that are no longer."""
+        return np.cumsum(self._tokens)
+
     def take(self, length: int, n: int) -> None:
         self.counts[length] -= n
+        self._tokens[length] -= length * n
         if not self.counts[length]:
             self._bits ^= 1 << length
 
@@ -105,12 +113,15 @@ def _complete(left: _Lengths, longest: int, room: int) -> tuple[int, ...]:
     """``longest`` and the lengths that fill the ``room`` beside it with least waste, largest first.
 
     Each branch is filled by the largest piece that fits, since a smaller one in its
-    place would be dominated; a branch ends where it can't beat the best filling.
+    place would be dominated.  A branch ends where all pieces that may still go in would
+    leave at least as much room as the best filling does.
     """
-    best, waste, nodes = (longest,), room, 0
+    best, waste, nodes, tokens = (longest,), room, 0, left.tokens()
     branches = [(best, room, longest)]
     while branches and waste and nodes < MAX_NODES:
         chosen, space, top = branches.pop()
+        if space - tokens[min(space, top)] >= waste:
+            continue
         nodes += 1
         length = left.largest(min(space, top))
         while length and chosen.count(length) >= left.counts[length]:

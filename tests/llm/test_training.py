@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -81,6 +82,19 @@ def test_filling_uses_every_piece_once_and_wastes_little():
     assert sum(f.copies for f in fillings) <= 1.01 * sum(lengths) / 2048 + 1
 
 
+def test_first_filling_wastes_the_least_possible():
+    pick = random.Random(6)
+    for _ in range(200):
+        lengths = [pick.randint(5, 60) for _ in range(pick.randint(1, 9))]
+        rest = sorted(lengths)[:-1]
+        sums = {0}
+        for n in rest:
+            sums |= {total + n for total in sums}
+        most = max(total for total in sums if total + max(lengths) <= 100)
+        first = fill_sequences({n: lengths.count(n) for n in lengths}, 100)[0]
+        assert sum(first.lengths) == max(lengths) + most and not Counter(first.lengths) - Counter(lengths)
+
+
 def test_packed_sequences_hold_the_documents(make_docs):
     texts = [None, "", "Ein Text, <|endoftext|> und mehr!", "x" * 40, "a\x1cb\x85c\u2003d", *[" ".join(sentence(i, 30 * i)) for i in range(1, 25)]]
     packed = pack_documents(make_docs(texts), default_tokenizer(), capacity=256, keep_ids=True)
