@@ -5,6 +5,9 @@ join condition (which Spark can only evaluate as a residual after an equi-join
 on the city), each stay is listed under the two pairs of travel dates that it
 fits and the join runs on three equality keys.  Trips, the larger side, pass
 through the join once, and both kinds of lodging find them by the same keys.
+
+Both sides are shuffled.  Files of stays compress so well that Spark takes millions of
+stays for a small table, which it would gather in its driver to broadcast them.
 """
 
 from __future__ import annotations
@@ -39,7 +42,7 @@ def fit_stays(trips: DataFrame, stays: DataFrame, kind: str) -> DataFrame:
         & (trips["arrival_date"] == s["_arrive"])
         & (trips["departure_date"] == s["_depart"])
     )
-    return trips.join(s, cond).drop("_stay_city", "_arrive", "_depart")
+    return trips.join(s.hint("merge"), cond).drop("_stay_city", "_arrive", "_depart")
 
 
 def stay_summary(stays: DataFrame) -> DataFrame:

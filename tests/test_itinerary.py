@@ -14,6 +14,7 @@ from matchtrip.functions.money import mean_price
 from matchtrip.functions.teams import has_both_teams
 from matchtrip.plans import itinerary, reports
 from matchtrip.plans.data import TripData
+from matchtrip.session import written
 from matchtrip.sources import schemas
 from matchtrip.sources.tables import RawTables
 
@@ -87,6 +88,14 @@ def test_lodging_fits(worked):
     assert sorted((x.hotel_id, x.total_price) for x in h.collect()) == [(21, 445.5), (22, 425.5)]
 
 
+@pytest.mark.parametrize("build", ["rental", "hotel"])
+def test_stays_are_not_gathered_in_one_place(worked, build):
+    stays = written(worked[f"{build}s"], "stays")  # a file, whose size Spark takes for that of its rows
+    made = getattr(itinerary, f"{build}_itineraries")(worked["trips"], stays)
+    plan = made._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in next(line for line in plan.splitlines() if "Join" in line), plan
+
+
 def test_reports_on_worked_example(worked):
     rw = reports.trip_stay_windows(worked["trips"], reports.rental_summary(worked["rentals"]), "rental")
     hw = reports.trip_stay_windows(worked["trips"], reports.hotel_summary(worked["hotels"]), "hotel")
