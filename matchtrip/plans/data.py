@@ -62,14 +62,18 @@ class TripData:
     def trips(self) -> DataFrame:
         return itinerary.pair_legs(self.inbound, self.outbound)
 
-    def store_trips(self) -> TripData:
-        """Write the round trips, for jobs that read them more than once.
+    def store_inputs(self) -> TripData:
+        """Write priced matches and the columns of flights that legs need.
 
-        Priced matches and the columns of flights that legs need are written first, so that
-        snapshots and fares are cleaned once.
+        Trips read both for each direction, so snapshots and fares are cleaned once this way.
         """
         self.priced = written(self.priced, "priced_matches")
         self.flights = written(self.flights.select(*itinerary.LEG_COLUMNS), "flights")
+        return self
+
+    def store_trips(self) -> TripData:
+        """Write the round trips and what they are made of, for jobs that read them more than once."""
+        self.store_inputs()
         self.trips = written(self.trips, "round_trips")
         return self
 

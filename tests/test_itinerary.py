@@ -96,6 +96,12 @@ def test_stays_are_not_gathered_in_one_place(worked, build):
     assert "SortMergeJoin" in next(line for line in plan.splitlines() if "Join" in line), plan
 
 
+@pytest.mark.parametrize("build", ["rental", "hotel"])
+def test_team_itineraries_clean_their_inputs_once(spark, sf_small, build):
+    files = getattr(jobs, f"team_{build}_itineraries")(spark, sf_small).inputFiles()
+    assert files and not any("fares.parquet" in x or "match_snapshots.parquet" in x for x in files)
+
+
 def test_reports_on_worked_example(worked):
     rw = reports.trip_stay_windows(worked["trips"], reports.rental_summary(worked["rentals"]), "rental")
     hw = reports.trip_stay_windows(worked["trips"], reports.hotel_summary(worked["hotels"]), "hotel")
