@@ -48,14 +48,15 @@ def primary_airline(c: str | Column) -> Column:
     first ``', '``, and the split name ``Jet`` becomes ``JetBlue``.
     """
     bare = F.regexp_replace(_col(c), r"^\[|\]$|'", "")
-    first = F.substring_index(bare, ", ", 1)
-    return F.when(first == "Jet", F.lit("JetBlue")).otherwise(first)
+    return F.regexp_replace(F.substring_index(bare, ", ", 1), r"^Jet\z", "JetBlue")
 
 
 def is_airline(c: str | Column) -> Column:
-    """Usable airline name: not null, not empty, not the separate-tickets note."""
-    col = _col(c)
-    return col.isNotNull() & (F.length(col) > 0) & (col != NOT_AN_AIRLINE)
+    """Usable airline name: not null, not empty, not the separate-tickets note.
+
+    The name is read once, since a filter computes an expression anew at each mention.
+    """
+    return F.coalesce(~_col(c).isin("", NOT_AN_AIRLINE), F.lit(False))
 
 
 def layover_array(c: str | Column) -> Column:

@@ -88,3 +88,11 @@ def test_mean_rounding_from_cents(spark):
     df = spark.createDataFrame([(21101, 2), (1, 2), (None, 0)], "c long, n long")
     got = [r[0] for r in df.select(mean_price_rounded(F.col("c"), F.col("n"))).collect()]
     assert got == [105.51, 0.01, None]
+
+
+def test_a_filter_on_airlines_reads_each_list_once(spark):
+    rows = spark.createDataFrame([("['Jet', 'Blue']",), ("[]",), (None,), ("['Separate tickets booked together']",), ("['Castair', 'Velora']",)], "airlines string")
+    kept = rows.withColumn("airline", primary_airline("airlines")).where(is_airline("airline"))
+    assert [r.airline for r in kept.collect()] == ["JetBlue", "Castair"]
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert next(line for line in plan.splitlines() if "Filter" in line).count("substring_index") == 1, plan
