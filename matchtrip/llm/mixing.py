@@ -20,13 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchtrip.llm.shingles import word_hashes
-from matchtrip.llm.tables import chosen_by_hash, map_rows, read, saved
+from matchtrip.llm.tables import map_rows, read, saved
 from matchtrip.session import ship_package
 
 TOPICS = 8
 DIMENSIONS = 128
-#: Documents that topics are learned from, at most.
-MAX_TOPIC_EXAMPLES = 4000
 #: Targets are in proportion to the observed share to this power: below 1, small ones gain.
 TEMPER = 0.7
 #: Share of all words that the sample keeps.
@@ -42,20 +40,77 @@ def word_vector(hashes: np.ndarray) -> np.ndarray:
     return counts / max(np.linalg.norm(counts), 1e-9)
 
 
+def word_vectors(docs: DataFrame) -> DataFrame:
+    """``n_words`` and the packed word vector of each document, without short ones if there are others."""
+
+    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [word_hashes(text) for text in batch.column("text").to_pylist()]
+            vectors = [word_vector(hashes).astype("<f4").tobytes() for hashes in found]
+            yield pa.RecordBatch.from_arrays([pa.array(map(len, found), pa.int64()), pa.array(vectors, pa.binary())], ["n_words", "vector"])
+
+    vectors = saved(map_rows(docs.where("text is not null").select("text"), profile, "n_words long, vector binary"), "word-vectors")
+    long = vectors.where("n_words >= 50")  # short texts say little of a topic
+    return vectors if long.isEmpty() else long
+
+
+def _points(vectors: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(vectors), "<f4").reshape(-1, DIMENSIONS).astype(float)
+
+
+def _least_alike(vectors: DataFrame, centres: np.ndarray) -> tuple[float, np.ndarray]:
+    """The point that is least like its nearest centre, that of the longest text among equals, and how like it is."""
+
+    def least(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                packed, words = (batch.column(name).to_pylist() for name in ("vector", "n_words"))
+                likeness = (_points(packed) @ centres.T).max(axis=1)
+                at = min(np.flatnonzero(likeness == likeness.min()), key=lambda i: (-words[i], packed[i]))
+                columns = [pa.array([likeness[at]]), pa.array([words[at]], pa.int64()), pa.array([packed[at]], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["likeness", "n_words", "vector"])
+
+    found = map_rows(vectors, least, "likeness double, n_words long, vector binary").orderBy("likeness", F.desc("n_words"), "vector").first()
+    return found.likeness, _points([found.vector])
+
+
+def _cluster_sums(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Sum of the points nearest to each centre."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros_like(centres)
+        for batch in batches:
+            points = _points(batch.column("vector").to_pylist())
+            nearest = (points @ centres.T).argmax(axis=1)
+            sums += (nearest == np.arange(len(centres))[:, None]).astype(float) @ points
+        yield pa.RecordBatch.from_arrays([pa.array([sums.ravel().tolist()], pa.list_(pa.float64()))], ["sums"])
+
+    rows = map_rows(vectors.select("vector"), add, "sums array<double>").collect()
+    return np.sum([row.sums for row in rows], axis=0).reshape(centres.shape)
+
+
 def learn_topics(docs: DataFrame, topics: int = TOPICS) -> np.ndarray:
-    """Cluster centres of the word vectors of a bounded sample of documents."""
-    chosen = F.broadcast(chosen_by_hash(docs, MAX_TOPIC_EXAMPLES))
-    texts = sorted(row.text for row in docs.where("text is not null").join(chosen, "doc_id").select("text").collect())
-    hashes = sorted(map(word_hashes, texts), key=len, reverse=True)
-    long = [found for found in hashes if len(found) >= 50] or hashes  # short texts say little of a topic
-    points = np.array([word_vector(found) for found in long] or np.zeros((1, DIMENSIONS)))
-    centres = points[:1]
-    for _ in range(min(topics, len(points)) - 1):  # the next centre is the point least like those before
-        centres = np.vstack([centres, points[(points @ centres.T).max(axis=1).argmin()]])
+    """Cluster centres of the word vectors of all documents.
+
+    The vectors are written once.  Spark compares them with the centres in each round, and only
+    sums per centre leave the tasks.
+    """
+    vectors = word_vectors(docs)
+    longest = vectors.orderBy(F.desc("n_words"), "vector").first()
+    if longest is None:
+        return np.zeros((1, DIMENSIONS))
+    centres = _points([longest.vector])
+    for _ in range(topics - 1):  # the next centre is the point least like those before
+        likeness, point = _least_alike(vectors, centres)
+        if likeness > 1 - 1e-6:
+            break
+        centres = np.vstack([centres, point])
     for _ in range(20):
-        nearest = (points @ centres.T).argmax(axis=1)
-        sums = np.array([points[nearest == k].sum(axis=0) if (nearest == k).any() else centres[k] for k in range(len(centres))])
-        centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+        sums, before = _cluster_sums(vectors, centres), centres
+        length = np.linalg.norm(sums, axis=1, keepdims=True)
+        centres = np.where(length > 0, sums / np.maximum(length, 1e-9), before)
+        if np.abs(centres - before).max() < 1e-9:
+            break
     return centres
 
 

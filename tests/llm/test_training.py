@@ -6,10 +6,12 @@ import random
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from matchtrip.llm.mixing import mix, rake, sample_mixture
+from matchtrip.llm.mixing import learn_topics, mix, rake, sample_mixture, word_vector
 from matchtrip.llm.packing import default_tokenizer, fill_sequences, pack_documents, sequences
+from matchtrip.llm.shingles import word_hashes
 from matchtrip.llm.toxicity import ToxicityModel, fit, score_toxicity
 from tests.llm.conftest import sentence
 
@@ -64,6 +66,15 @@ def test_sample_has_the_shares_of_its_targets(make_docs, spark):
     assert abs(len(found) / len(texts) - 0.4) < 0.03
 
 
+def test_topics_are_learned_from_every_document(spark):
+    ids = [r.id for r in spark.range(4060).orderBy(F.xxhash64("id")).collect()]
+    rare = " ".join(f"zorb{i % 7}" for i in range(60))  # made-up words of the last 60 documents in the order of hashes
+    texts = [" ".join(sentence(i, 55)) for i in range(50)]
+    rows = [(id_, rare if place >= 4000 else texts[place % 50]) for place, id_ in enumerate(ids)]
+    centres = learn_topics(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert (centres @ word_vector(word_hashes(rare))).max() > 0.999
+
+
 def test_mixture_keeps_columns_and_odd_rows(make_docs):
     docs = make_docs([None, "", *[" ".join(sentence(i, 60)) for i in range(60)]])
     rows = mix(docs, keep=0.5).collect()
