@@ -41,7 +41,7 @@ def word_vector(hashes: np.ndarray) -> np.ndarray:
 
 
 def word_vectors(docs: DataFrame) -> DataFrame:
-    """``n_words`` and the packed word vector of each document, without short ones if there are others."""
+    """``n_words`` and the packed word vector of each document that has words."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -49,9 +49,8 @@ def word_vectors(docs: DataFrame) -> DataFrame:
             vectors = [word_vector(hashes).astype("<f4").tobytes() for hashes in found]
             yield pa.RecordBatch.from_arrays([pa.array(map(len, found), pa.int64()), pa.array(vectors, pa.binary())], ["n_words", "vector"])
 
-    vectors = saved(map_rows(docs.where("text is not null").select("text"), profile, "n_words long, vector binary"), "word-vectors")
-    long = vectors.where("n_words >= 50")  # short texts say little of a topic
-    return vectors if long.isEmpty() else long
+    vectors = map_rows(docs.where("text is not null").select("text"), profile, "n_words long, vector binary")
+    return saved(vectors.where("n_words > 0"), "word-vectors")
 
 
 def _points(vectors: list[bytes]) -> np.ndarray:
@@ -59,40 +58,41 @@ def _points(vectors: list[bytes]) -> np.ndarray:
 
 
 def _least_alike(vectors: DataFrame, centres: np.ndarray) -> tuple[float, np.ndarray]:
-    """The point that is least like its nearest centre, that of the longest text among equals, and how like it is."""
+    """The point with most words unlike its nearest centre, that of the longest text among equals, and how many they are."""
 
     def least(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                packed, words = (batch.column(name).to_pylist() for name in ("vector", "n_words"))
-                likeness = (_points(packed) @ centres.T).max(axis=1)
-                at = min(np.flatnonzero(likeness == likeness.min()), key=lambda i: (-words[i], packed[i]))
-                columns = [pa.array([likeness[at]]), pa.array([words[at]], pa.int64()), pa.array([packed[at]], pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["likeness", "n_words", "vector"])
+                packed, words = batch.column("vector").to_pylist(), batch.column("n_words").to_numpy()
+                unlike = words * np.maximum(1 - 1e-6 - (_points(packed) @ centres.T).max(axis=1), 0)
+                at = min(np.flatnonzero(unlike == unlike.max()), key=lambda i: (-words[i], packed[i]))
+                columns = [pa.array([unlike[at]]), pa.array([words[at]], pa.int64()), pa.array([packed[at]], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["unlike", "n_words", "vector"])
 
-    found = map_rows(vectors, least, "likeness double, n_words long, vector binary").orderBy("likeness", F.desc("n_words"), "vector").first()
-    return found.likeness, _points([found.vector])
+    found = map_rows(vectors, least, "unlike double, n_words long, vector binary").orderBy(F.desc("unlike"), F.desc("n_words"), "vector").first()
+    return found.unlike, _points([found.vector])
 
 
 def _cluster_sums(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Sum of the points nearest to each centre."""
+    """Sum of the points nearest to each centre, each as often as its text has words."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros_like(centres)
         for batch in batches:
             points = _points(batch.column("vector").to_pylist())
             nearest = (points @ centres.T).argmax(axis=1)
-            sums += (nearest == np.arange(len(centres))[:, None]).astype(float) @ points
+            sums += (nearest == np.arange(len(centres))[:, None]) * batch.column("n_words").to_numpy().astype(float) @ points
         yield pa.RecordBatch.from_arrays([pa.array([sums.ravel().tolist()], pa.list_(pa.float64()))], ["sums"])
 
-    rows = map_rows(vectors.select("vector"), add, "sums array<double>").collect()
+    rows = map_rows(vectors, add, "sums array<double>").collect()
     return np.sum([row.sums for row in rows], axis=0).reshape(centres.shape)
 
 
 def learn_topics(docs: DataFrame, topics: int = TOPICS) -> np.ndarray:
     """Cluster centres of the word vectors of all documents.
 
-    The vectors are written once.  Spark compares them with the centres in each round, and only
+    A text counts by its words, so short ones, which say little of a topic, take part without
+    making topics of their own.  The vectors are written once.  Spark compares them with the centres in each round, and only
     sums per centre leave the tasks.
     """
     vectors = word_vectors(docs)
@@ -100,9 +100,9 @@ def learn_topics(docs: DataFrame, topics: int = TOPICS) -> np.ndarray:
     if longest is None:
         return np.zeros((1, DIMENSIONS))
     centres = _points([longest.vector])
-    for _ in range(topics - 1):  # the next centre is the point least like those before
-        likeness, point = _least_alike(vectors, centres)
-        if likeness > 1 - 1e-6:
+    for _ in range(topics - 1):  # the next centre is the text with most words unlike those before
+        unlike, point = _least_alike(vectors, centres)
+        if unlike == 0:
             break
         centres = np.vstack([centres, point])
     for _ in range(20):

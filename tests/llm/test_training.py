@@ -75,6 +75,13 @@ def test_topics_are_learned_from_every_document(spark):
     assert (centres @ word_vector(word_hashes(rare))).max() > 0.999
 
 
+def test_short_texts_take_part_in_topics(spark):
+    short = "zorb zirb zarb"  # made-up words
+    texts = [short] * 4000 + [" ".join(sentence(i, 55)) for i in range(50)]
+    centres = learn_topics(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string"))
+    assert (centres @ word_vector(word_hashes(short))).max() > 0.9
+
+
 def test_mixture_keeps_columns_and_odd_rows(make_docs):
     docs = make_docs([None, "", *[" ".join(sentence(i, 60)) for i in range(60)]])
     rows = mix(docs, keep=0.5).collect()
