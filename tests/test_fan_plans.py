@@ -124,6 +124,13 @@ def test_journeys_equal_all_pairs_of_flights(spark):
         assert all(f[2] == g[1] for f, g in zip(route, route[1:]))
 
 
+def test_dearer_flights_with_no_better_change_are_left_out(spark):
+    rows = [("m", "oslo", T(2024, 5, 9, hour), (price, n)) for n, (hour, price) in enumerate([(8, 50.0), (9, 70.0), (9, 60.0), (12, 60.0), (15, 90.0)])]
+    flights = spark.createDataFrame(rows, "match_id string, via string, at timestamp_ntz, flight struct<price: double, id: long>")
+    found = {home: [(r.flight.id, r.beyond and r.beyond.hour) for r in journeys.useful_flights(flights, home).orderBy("at").collect()] for home in (False, True)}
+    assert found == {False: [(0, None), (3, 8), (4, 12)], True: [(0, None)]}
+
+
 def test_premium_compares_with_stays_free_of_matches(spark):
     matches = spark.createDataFrame(
         [(D(2024, 5, 2), ["a"], "bern"), (D(2024, 5, 3), ["b"], "bern"), (D(2024, 5, 2), ["c"], "rome"), (None, ["d"], "bern")], "date date, teams array<string>, city string"
