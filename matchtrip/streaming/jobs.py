@@ -12,12 +12,8 @@ executors and checkpointed.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from matchtrip.plans import extract, prepare
@@ -124,59 +120,38 @@ def fare_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FLIGHT = ["origin", "destination", "departure_datetime", "arrival_datetime"]
-LOWS = "seen array<string>, fare_ids array<bigint>, prices array<int>"
+OBSERVATION = ["access_date", "fare_id", "price_eur"]
 
 
-def record_lows(observations: Iterable[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
-    """The first of some (time, fare id, price) and each one that is cheaper than all before it.
+def record_lows(observations: DataFrame) -> DataFrame:
+    """The first observation of each flight and every one cheaper than all before it, with their
+    lowest price as ``previous_low_eur``.
 
     This is all that later observations need: the record lows of two sets together are
     those of the record lows of each.
     """
-    lows: list[tuple[str, int, int]] = []
-    for row in sorted(observations):
-        if not lows or row[2] < lows[-1][2]:
-            lows.append(row)
-    return lows
-
-
-def _update_lows(flight: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge new observations of a flight into its record lows; a row if they change them."""
-    before = [(str(t), int(i), int(p)) for t, i, p in zip(*state.get)] if state.exists else []
-    lows = before
-    for frame in frames:
-        new = zip(frame["access_date"].tolist(), frame["fare_id"].tolist(), frame["price_eur"].tolist())
-        lows = record_lows([*lows, *new])
-    if lows != before:
-        columns = [list(c) for c in zip(*lows)]
-        state.update(tuple(columns))
-        yield pd.DataFrame({**{name: [value] for name, value in zip(FLIGHT, flight)}, **{name: [c] for name, c in zip(("seen", "fare_ids", "prices"), columns)}})
+    before = Window.partitionBy(*FLIGHT).orderBy(*OBSERVATION).rowsBetween(Window.unboundedPreceding, -1)
+    lows = observations.select(*FLIGHT, *OBSERVATION).withColumn("previous_low_eur", F.min("price_eur").over(before))
+    return lows.where("previous_low_eur is null or price_eur < previous_low_eur")
 
 
 def stream_fare_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each time that a flight was seen cheaper than ever before, with the lowest price until then.
 
-    The state store keeps the record lows of each flight.  An observation that arrives late
-    takes its place among them by its time, so it can add, change or withdraw drops; the log
-    holds all lows of a changed flight, and its latest entry replaces those before.
+    Every batch adds the record lows among its rows to a log, and the drops are the record lows
+    of the log.  An observation that arrives late takes its place among them by its time, so it
+    can add, change or withdraw drops.
     """
     raw = RawTables(spark, data_dir)
-    base = stream_folder(spark, "fare_drops", data_dir)
-    ship_package(spark)
+    base = stream_folder(spark, "fare_lows", data_dir)
     fares = read_table_stream(spark, data_dir, "fares", raw.fares.schema).na.drop(subset=[*FLIGHT, "price_eur"])
-    seen = fares.select(*[F.col(c).cast("string").alias(c) for c in FLIGHT], "access_date", "fare_id", "price_eur")
-    keys = ", ".join(f"{c} string" for c in FLIGHT)
-    lows = seen.groupBy(*FLIGHT).applyInPandasWithState(_update_lows, f"{keys}, {LOWS}", LOWS, "update", GroupStateTimeout.NoTimeout)
+    log = _upsert_log_sink(f"{base}/log")
     _run(
-        lows.writeStream.outputMode("update").foreachBatch(_upsert_log_sink(f"{base}/log"))
+        fares.writeStream.foreachBatch(lambda batch, batch_id: log(record_lows(batch), batch_id))
         .option("checkpointLocation", f"{base}/checkpoint")
     )
-    current = current_rows(spark, f"{base}/log", FLIGHT)
-    drops = current.select(*FLIGHT, "prices", F.posexplode("fare_ids").alias("place", "fare_id")).where("place > 0")
-    times = [F.col(c).cast("timestamp_ntz").alias(c) for c in FLIGHT[2:]]
-    return drops.select(
-        "fare_id", *FLIGHT[:2], *times, F.get("prices", F.col("place")).alias("price_eur"), F.get("prices", F.col("place") - 1).alias("previous_low_eur")
-    )
+    drops = record_lows(spark.read.parquet(f"{base}/log")).where("previous_low_eur is not null")
+    return drops.select("fare_id", *FLIGHT, "price_eur", "previous_low_eur")
 
 
 # ------------------------------------------------------------ matches and tickets

@@ -47,6 +47,15 @@ def test_drops_follow_late_and_repeated_rows_over_several_runs(spark, tmp_path):
     assert len(got) > 10
 
 
+def test_record_lows_of_parts_hold_those_of_the_whole(spark):
+    leave = T(2024, 5, 1, 8)
+    seen = [(i, "AAA", "BBB", leave, leave, price, f"2024-04-{i:02}", "x") for i, price in enumerate([90, 95, 80, 80, 85, 70, 100], 1)]
+    lows = [streaming.record_lows(spark.createDataFrame(part, FARE)) for part in (seen[::2], seen[1::2])]
+    assert [sorted(r.price_eur for r in part.collect()) for part in lows] == [[80, 90], [70, 80, 95]]
+    both = streaming.record_lows(lows[0].union(lows[1])).orderBy("fare_id").collect()
+    assert [(r.price_eur, r.previous_low_eur) for r in both] == [(90, None), (80, 90), (70, 80)]
+
+
 def test_drops_of_the_fares_table_equal_a_window(spark, sf_small):
     got = streaming.stream_fare_drops(spark, sf_small).collect()
     fares = RawTables(spark, sf_small).fares.dropDuplicates(["fare_id"]).select(*[f.split()[0] for f in FARE.split(", ")])
