@@ -6,6 +6,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pandas as pd
+
 from matchtrip.plans import extract, flight_pages
 
 
@@ -140,3 +142,10 @@ def test_layovers_name_codes_or_places(spark):
     results = spark.createDataFrame(rows, "page_id long, origin string, destination string, date_leave date, tokens array<string>")
     got = with_flight_fields(results).orderBy("page_id").collect()
     assert [(r.layover_time, r.layover_location) for r in got] == [("5 min", "Ancona"), ("1 hr 10 min", "San Marino"), ("2 hr", "FRA"), (None, None)]
+
+
+def test_rows_are_handed_on_after_few_pages():
+    card = '<div class="event-list-item"><div class="event-date"><p class="day">3</p></div></div>'
+    pages = pd.DataFrame({"page_id": range(1000), "fetched_at": pd.Timestamp(2024, 5, 1), "body": card * 2})
+    parts = list(extract._cards_batches(iter([pages])))
+    assert max(map(len, parts)) <= 2 * extract.PAGES and pd.concat(parts).page_id.tolist() == [i // 2 for i in range(2000)]
