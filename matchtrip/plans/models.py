@@ -1,36 +1,44 @@
 """Fare models trained with Spark ML.
 
-Both models train on fares departing before a cut-off day and predict the
+The models train on fares departing before a cut-off day and predict the
 fares departing on or after it.  Features come from the raw fare columns
 (route, first airline, stops, schedule, days in advance) plus the mean
 training price of each category and the median one of the route.
+
+Price and trend come from linear models over ranges of the features, which need few
+passes over the training fares, whatever the number of routes and airlines.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml import Estimator, Pipeline, Transformer
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.feature import IndexToString, OneHotEncoder, QuantileDiscretizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchtrip.functions.fares import primary_airline
 from matchtrip.plans.reports import distinct_fares
+from matchtrip.session import written
 
 CUTOFF = dt.date(2024, 6, 1)
-NUMERIC = ["layover_n", "travel_time", "days_advance", "dep_hour", "dep_weekday", "one_way_i", "has_train_i", "route_median"]
 CATEGORICAL = ["origin", "destination", "airline"]
+#: Features of few values, each of which has a weight of its own.
+COUNTED = ["layover_n", "dep_hour", "dep_weekday", "one_way_i", "has_train_i"]
+#: Features of many values, cut into ranges that hold about as many training fares each.
+RANGED = ["travel_time", "days_advance", "route_median", *(f"{c}_mean" for c in CATEGORICAL)]
+RANGES = 32
 
 
 def _features(fares: DataFrame) -> DataFrame:
     return distinct_fares(fares).select(
         "fare_id", "origin", "destination", "price_eur", "price_trend", "departure_datetime",
         F.coalesce(primary_airline("airlines"), F.lit("")).alias("airline"),
-        F.coalesce("layover_n", F.lit(0)).cast("double").alias("layover_n"),
+        F.greatest(F.least(F.coalesce("layover_n", F.lit(0)), F.lit(RANGES)), F.lit(0)).cast("double").alias("layover_n"),
         F.coalesce("travel_time", F.lit(-1)).cast("double").alias("travel_time"),
         F.coalesce("days_advance", F.lit(-1)).cast("double").alias("days_advance"),
         F.hour("departure_datetime").cast("double").alias("dep_hour"),
@@ -45,53 +53,67 @@ def _split(features: DataFrame, cutoff: dt.date) -> tuple[DataFrame, DataFrame]:
     return features.filter(day < F.lit(cutoff)), features.filter(day >= F.lit(cutoff))
 
 
-def _with_training_prices(train: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add the mean training price of each origin, destination and airline, and the
-    median of the route; values not seen in training get those of all rows.
+def _log_price(price: Column) -> Column:
+    return F.log1p(F.greatest(price, F.lit(0)))
+
+
+def _with_training_prices(rows: DataFrame, cutoff: dt.date) -> DataFrame:
+    """Add the mean training price of each origin, destination and airline, the median of the
+    route, and the mean logarithms of the route and of the airline on it.
 
-    Categories become numbers this way, however many there are.
+    Values not seen in training get those of all rows, and an airline new to a route
+    those of the route.  The prices are written first, since Spark then knows how small they
+    are and leaves the fares where they stand.
     """
-    known = train.filter(F.col("price_eur").isNotNull())
-    median = F.percentile_approx("price_eur", 0.5, 10000).cast("double")
-    overall = known.agg(median.alias("median"), F.avg("price_eur").alias("mean")).first()
-    stats = [(["origin", "destination"], median, "route_median", overall["median"])]
-    stats += [([c], F.avg("price_eur"), f"{c}_mean", overall["mean"]) for c in CATEGORICAL]
+    known = _split(rows, cutoff)[0].filter(F.col("price_eur").isNotNull())
+    median, mean = F.percentile_approx("price_eur", 0.5, 10000).cast("double"), F.avg("price_eur")
+    log_mean, route = F.avg(_log_price(F.col("price_eur"))), ["origin", "destination"]
+    overall = known.agg(median.alias("median"), mean.alias("mean"), log_mean.alias("log")).first()
+    stats = [([c], mean, f"{c}_mean", F.lit(overall["mean"])) for c in CATEGORICAL]
+    stats += [(route, median, "route_median", F.lit(overall["median"])), (route, log_mean, "route_log", F.lit(overall["log"]))]
+    stats += [([*route, "airline"], log_mean, "airline_log", F.col("route_log"))]
     for keys, value, name, default in stats:
-        rows = rows.join(known.groupBy(*keys).agg(value.alias(name)), keys, "left")
-        rows = rows.withColumn(name, F.coalesce(name, F.lit(default).cast("double")))
+        rows = rows.join(written(known.groupBy(*keys).agg(value.alias(name)), name), keys, "left")
+        rows = rows.withColumn(name, F.coalesce(name, default.cast("double")))
     return rows
 
 
-def _assembler(*more: str) -> VectorAssembler:
-    inputs = NUMERIC + [f"{c}_mean" for c in CATEGORICAL] + list(more)
-    return VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
+def _encoded(*more: str) -> list[Estimator | Transformer]:
+    """Stages that make a vector of the features, with ``more`` ones of many values."""
+    ranged = [*RANGED, *more]
+    ranges = [f"{c}_range" for c in ranged]
+    places = [f"{c}_place" for c in [*COUNTED, *ranges]]
+    return [
+        QuantileDiscretizer(numBuckets=RANGES, inputCols=ranged, outputCols=ranges, handleInvalid="keep"),
+        OneHotEncoder(inputCols=[*COUNTED, *ranges], outputCols=places, handleInvalid="keep", dropLast=False),
+        VectorAssembler(inputCols=[*places, "route_log", "airline_log"], outputCol="features", handleInvalid="keep"),
+    ]
 
 
-def fare_price_model(fares: DataFrame, cutoff: dt.date = CUTOFF, seed: int = 7) -> DataFrame:
-    """Predicted EUR fare for every labelled fare departing on or after ``cutoff``."""
-    feats = _features(fares).filter(F.col("price_eur").isNotNull())
-    train, test = _split(feats, cutoff)
-    train_f, test_f = _with_training_prices(train, train), _with_training_prices(train, test)
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=60, maxDepth=6, seed=seed)
-    model = Pipeline(stages=[_assembler(), gbt]).fit(train_f.withColumn("label", F.col("price_eur").cast("double")))
-    return model.transform(test_f).select("fare_id", F.col("prediction").alias("predicted_price"))
+def fare_price_model(fares: DataFrame, cutoff: dt.date = CUTOFF) -> DataFrame:
+    """Predicted EUR fare for every labelled fare departing on or after ``cutoff``.
+
+    What raises a fare does so in proportion, so the model adds up logarithms.
+    """
+    feats = written(_features(fares).filter(F.col("price_eur").isNotNull()), "fare_features")
+    train, test = _split(_with_training_prices(feats, cutoff), cutoff)
+    linear = LinearRegression(labelCol="label", solver="normal", regParam=1e-6)
+    model = Pipeline(stages=[*_encoded(), linear]).fit(train.withColumn("label", _log_price(F.col("price_eur"))))
+    return model.transform(test).select("fare_id", F.expm1("prediction").alias("predicted_price"))
 
 
-def fare_trend_classifier(fares: DataFrame, cutoff: dt.date = CUTOFF, seed: int = 7) -> DataFrame:
+def fare_trend_classifier(fares: DataFrame, cutoff: dt.date = CUTOFF) -> DataFrame:
     """Predicted price label ('low', 'typical', 'high') of every labelled fare
     departing on or after ``cutoff``."""
-    feats = _features(fares).filter(F.col("price_trend").isNotNull())
+    feats = written(_features(fares).filter(F.col("price_trend").isNotNull()), "fare_features")
     feats = feats.withColumn("price_i", F.coalesce(F.col("price_eur").cast("double"), F.lit(-1.0)))
-    train, test = _split(feats, cutoff)
-    train_f, test_f = _with_training_prices(train, train), _with_training_prices(train, test)
     ratio = F.when(F.col("price_eur").isNotNull() & (F.col("route_median") > 0), F.col("price_eur") / F.col("route_median")).otherwise(F.lit(-1.0))
-    train_f, test_f = train_f.withColumn("price_ratio", ratio), test_f.withColumn("price_ratio", ratio)
-    label = StringIndexer(inputCol="price_trend", outputCol="label")
-    rf = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=60, maxDepth=8, seed=seed)
-    label_model = label.fit(train_f)
-    back = IndexToString(inputCol="prediction", outputCol="predicted_trend", labels=label_model.labels)
-    model = Pipeline(stages=[label_model, _assembler("price_i", "price_ratio"), rf, back]).fit(train_f)
-    return model.transform(test_f).select("fare_id", "predicted_trend")
+    train, test = _split(_with_training_prices(feats, cutoff).withColumn("price_ratio", ratio), cutoff)
+    label = StringIndexer(inputCol="price_trend", outputCol="label").fit(train)
+    back = IndexToString(inputCol="prediction", outputCol="predicted_trend", labels=label.labels)
+    logistic = LogisticRegression(maxIter=20, regParam=1e-5)
+    model = Pipeline(stages=[*_encoded("price_i", "price_ratio"), logistic, back]).fit(label.transform(train))
+    return model.transform(test).select("fare_id", "predicted_trend")
 
 
 FLIGHT = ["origin", "destination", "departure_datetime", "arrival_datetime"]

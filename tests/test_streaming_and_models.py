@@ -98,3 +98,23 @@ def test_fare_trend_classifier_beats_majority(spark, sf_medium):
     pred = models.fare_trend_classifier(RawTables(spark, sf_medium).fares)
     acc = pred.join(test, "fare_id").select(F.avg((F.col("predicted_trend") == F.col("price_trend")).cast("double"))).first()[0]
     assert acc >= majority_share + 0.10, (acc, majority_share)
+
+
+@pytest.mark.parametrize("model, label, predicted", [
+    (models.fare_price_model, "price_eur", "predicted_price"),
+])
+def test_fare_models_learn_in_few_passes(spark, model, label, predicted):
+    rows = []
+    for i in range(600):
+        route, airline, dear = i % 3, i // 3 % 2, i // 6 % 2
+        price = (100 + 100 * route) * (10 + 2 * airline) * (10 + 5 * dear) // 100
+        leaves = dt.datetime(2024, 5 if i < 400 else 6, 1 + i % 28, 6 + 12 * dear)
+        rows.append((i, "AAA", f"BB{route}", price, ["low", "high"][dear], leaves, f"['Air {airline}']", 0, 90, 30, True, False))
+    schema = "fare_id long, origin string, destination string, price_eur int, price_trend string, departure_datetime timestamp, airlines string, layover_n int, travel_time int, days_advance int, one_way boolean, has_train boolean"
+    fares = spark.createDataFrame(rows, schema)
+    spark.sparkContext.setJobGroup(model.__name__, "training")
+    found = {r.fare_id: r[predicted] for r in model(fares).collect()}
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(model.__name__)) < 120
+    want = {row[0]: row[3 if label == "price_eur" else 4] for row in rows[400:]}
+    assert found == (pytest.approx(want, rel=0.02) if label == "price_eur" else want)
