@@ -101,7 +101,7 @@ def test_fare_trend_classifier_beats_majority(spark, sf_medium):
 
 
 @pytest.mark.parametrize("model, label, predicted", [
-    (models.fare_price_model, "price_eur", "predicted_price"),
+    (models.fare_price_model, "price_eur", "predicted_price"), (models.fare_trend_classifier, "price_trend", "predicted_trend"),
 ])
 def test_fare_models_learn_in_few_passes(spark, model, label, predicted):
     rows = []
