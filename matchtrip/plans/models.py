@@ -108,12 +108,14 @@ def fare_trend_classifier(fares: DataFrame, cutoff: dt.date = CUTOFF) -> DataFra
     feats = written(_features(fares).filter(F.col("price_trend").isNotNull()), "fare_features")
     feats = feats.withColumn("price_i", F.coalesce(F.col("price_eur").cast("double"), F.lit(-1.0)))
     ratio = F.when(F.col("price_eur").isNotNull() & (F.col("route_median") > 0), F.col("price_eur") / F.col("route_median")).otherwise(F.lit(-1.0))
-    train, test = _split(_with_training_prices(feats, cutoff).withColumn("price_ratio", ratio), cutoff)
+    train, test = _split(written(_with_training_prices(feats, cutoff).withColumn("price_ratio", ratio), "fare_prices"), cutoff)
     label = StringIndexer(inputCol="price_trend", outputCol="label").fit(train)
     back = IndexToString(inputCol="prediction", outputCol="predicted_trend", labels=label.labels)
-    logistic = LogisticRegression(maxIter=20, regParam=1e-5)
-    model = Pipeline(stages=[*_encoded("price_i", "price_ratio"), logistic, back]).fit(label.transform(train))
-    return model.transform(test).select("fare_id", "predicted_trend")
+    encoder = Pipeline(stages=_encoded("price_i", "price_ratio")).fit(train)
+    # Training reads the vectors more than once, and making them takes longer than reading them.
+    encoded = written(encoder.transform(label.transform(train)).select("features", "label"), "fare_vectors")
+    model = LogisticRegression(maxIter=20, regParam=1e-5).fit(encoded)
+    return back.transform(model.transform(encoder.transform(test))).select("fare_id", "predicted_trend")
 
 
 FLIGHT = ["origin", "destination", "departure_datetime", "arrival_datetime"]

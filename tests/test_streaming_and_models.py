@@ -118,3 +118,20 @@ def test_fare_models_learn_in_few_passes(spark, model, label, predicted):
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(model.__name__)) < 120
     want = {row[0]: row[3 if label == "price_eur" else 4] for row in rows[400:]}
     assert found == (pytest.approx(want, rel=0.02) if label == "price_eur" else want)
+
+
+def test_trend_classifier_trains_on_finished_vectors(spark, monkeypatch):
+    fares = spark.range(240).selectExpr(
+        "id as fare_id", "'AAA' as origin", "concat('BB', id % 3) as destination", "cast(100 + 50 * (id % 2) as int) as price_eur",
+        "if(id % 2 = 0, 'low', 'high') as price_trend", "timestamp'2024-05-01 06:00:00' + make_dt_interval(cast(id % 60 as int)) as departure_datetime",
+        "'[]' as airlines", "0 as layover_n", "90 as travel_time", "30 as days_advance", "true as one_way", "false as has_train",
+    )
+    plans, fit = [], models.LogisticRegression.fit
+
+    def watched(self, rows, *args):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return fit(self, rows, *args)
+
+    monkeypatch.setattr(models.LogisticRegression, "fit", watched)
+    assert models.fare_trend_classifier(fares).count() == 116
+    assert len(plans) == 1 and "Join" not in plans[0] and "UDF" not in plans[0]
